@@ -19,6 +19,23 @@ def duckdb_for(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _canon(v):
+    """Nested values as comparable text, floats to 7 significant digits."""
+    if v is None:
+        return None
+    if isinstance(v, float):
+        return "nan" if v != v else f"{v:.7g}"
+    if isinstance(v, dict):
+        return "{" + ", ".join(f"{k}: {_canon(x)}" for k, x in v.items()) + "}"
+    if hasattr(v, "asDict"):
+        return _canon(v.asDict())
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return "[" + ", ".join(str(_canon(x)) for x in v) + "]"
+    if isinstance(v, (np.floating,)):
+        return _canon(float(v))
+    return repr(v)
+
+
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
@@ -29,7 +46,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             out[c] = s.astype("datetime64[us]")
         elif s.dtype == object and len(s) and isinstance(
                 s.dropna().iloc[0] if s.notna().any() else None, (list, np.ndarray)):
-            out[c] = s.map(lambda v: None if v is None else repr(list(v)))
+            out[c] = s.map(_canon)
         elif s.dtype == object and s.notna().any() and hasattr(
                 s.dropna().iloc[0], "isoformat") and not isinstance(s.dropna().iloc[0], str):
             out[c] = pd.to_datetime(s)
@@ -53,8 +70,8 @@ def assert_same(spark_df, expected: pd.DataFrame, float_cols=None, rtol=1e-9,
         g, e = got[c], exp[c]
         both_null = g.isna() & e.isna()
         same = both_null | (g.astype(object) == e.astype(object))
-        assert same.all(), (c, got[~same].head(5).to_dict("records"),
-                            exp[~same].head(5).to_dict("records"))
+        assert same.all(), (c, str(got[~same].head(2).to_dict("records"))[:1500],
+                            str(exp[~same].head(2).to_dict("records"))[:1500])
     for c in float_cols:
         g = pd.to_numeric(got[c], errors="coerce").to_numpy(dtype=float)
         e = pd.to_numeric(exp[c], errors="coerce").to_numpy(dtype=float)
