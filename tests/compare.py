@@ -19,23 +19,42 @@ def duckdb_for(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _canon(v):
-    """Nested values as comparable text, floats to 7 significant digits."""
+def _split(v, floats):
+    """Nested value as text with float slots; the floats go to ``floats``."""
     if v is None:
-        return None
-    if isinstance(v, float):
-        return "nan" if v != v else f"{v:.7g}"
+        return "None"
+    if isinstance(v, (float, np.floating)):
+        floats.append(float(v))
+        return "#"
     if isinstance(v, dict):
-        return "{" + ", ".join(f"{k}: {_canon(x)}" for k, x in v.items()) + "}"
+        return "{" + ", ".join(f"{k}: {_split(x, floats)}" for k, x in v.items()) + "}"
     if hasattr(v, "asDict"):
-        return _canon(v.asDict())
+        return _split(v.asDict(), floats)
     if isinstance(v, (list, tuple, np.ndarray)):
-        return "[" + ", ".join(str(_canon(x)) for x in v) + "]"
-    if isinstance(v, (np.floating,)):
-        return _canon(float(v))
+        return "[" + ", ".join(_split(x, floats) for x in v) + "]"
     return repr(v)
 
 
+class Nested:
+    """A nested value compared by shape exactly and by floats with tolerance."""
+
+    def __init__(self, v):
+        self.floats: list[float] = []
+        self.shape = _split(v, self.floats)
+
+    def __lt__(self, other):
+        return (self.shape, self.floats) < (other.shape, other.floats)
+
+    def __eq__(self, other):
+        if not isinstance(other, Nested) or self.shape != other.shape:
+            return False
+        a, b = np.array(self.floats), np.array(other.floats)
+        return bool(np.all((np.isnan(a) & np.isnan(b)) | np.isclose(a, b, rtol=1e-9, atol=1e-9)))
+
+    def __repr__(self):
+        return f"{self.shape} {self.floats[:6]}"
+
+
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
@@ -46,7 +65,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             out[c] = s.astype("datetime64[us]")
         elif s.dtype == object and len(s) and isinstance(
                 s.dropna().iloc[0] if s.notna().any() else None, (list, np.ndarray)):
-            out[c] = s.map(_canon)
+            out[c] = s.map(lambda v: None if v is None else Nested(v))
         elif s.dtype == object and s.notna().any() and hasattr(
                 s.dropna().iloc[0], "isoformat") and not isinstance(s.dropna().iloc[0], str):
             out[c] = pd.to_datetime(s)
@@ -64,12 +83,15 @@ def assert_same(spark_df, expected: pd.DataFrame, float_cols=None, rtol=1e-9,
         float_cols = [c for c in got.columns
                       if pd.api.types.is_float_dtype(got[c]) or pd.api.types.is_float_dtype(exp[c])]
     keys = [c for c in got.columns if c not in float_cols]
-    got = got.sort_values(keys + float_cols, na_position="first", kind="stable").reset_index(drop=True)
-    exp = exp.sort_values(keys + float_cols, na_position="first", kind="stable").reset_index(drop=True)
+    nested = [c for c in keys if got[c].map(lambda v: isinstance(v, Nested)).any()]
+    keys = [c for c in keys if c not in nested] + nested
+    order = [c for c in keys if c not in nested] + float_cols
+    got = got.sort_values(order, na_position="first", kind="stable").reset_index(drop=True)
+    exp = exp.sort_values(order, na_position="first", kind="stable").reset_index(drop=True)
     for c in keys:
         g, e = got[c], exp[c]
         both_null = g.isna() & e.isna()
-        same = both_null | (g.astype(object) == e.astype(object))
+        same = both_null | pd.Series([a == b for a, b in zip(g, e)], index=g.index)
         assert same.all(), (c, str(got[~same].head(2).to_dict("records"))[:1500],
                             str(exp[~same].head(2).to_dict("records"))[:1500])
     for c in float_cols:
