@@ -17,10 +17,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wattframe.session import reliable_checkpoint
+
 CHUNK_SECONDS = 7 * 86400
 CONTEXT_POINTS = 32
 
@@ -94,34 +96,11 @@ def interpolate(x: np.ndarray, y: np.ndarray, at: np.ndarray,
 
 # ------------------------------------------------------------- Spark plan
 
-def _chunk_context(summary: pd.DataFrame, context_points: int) -> pd.DataFrame:
-    """For each chunk with gaps, the chunk range holding enough context."""
-    summary = summary.sort_values("_chunk")
-    chunks = summary["_chunk"].to_numpy()
-    known = summary["_known"].to_numpy()
-    need = summary["_targets"].to_numpy() > 0
-    before = np.concatenate([[0], np.cumsum(known)])   # known in chunks < k
-    total = before[-1]
-    lo, hi = [], []
-    for k in np.nonzero(need)[0]:
-        # smallest j <= k-1 with sum(known[j:k]) >= context_points
-        target = before[k] - context_points
-        j = np.searchsorted(before, target, side="right") - 1 if target > 0 else 0
-        lo.append(chunks[max(j, 0)])
-        target_hi = before[k + 1] + context_points
-        j2 = np.searchsorted(before, min(target_hi, total), side="left")
-        hi.append(chunks[min(max(j2 - 1, k), len(chunks) - 1)])
-    out = summary.iloc[np.nonzero(need)[0]][[c for c in summary.columns
-                                             if c not in ("_known", "_targets")]]
-    out = out.assign(_lo=np.asarray(lo, dtype="int64"),
-                     _hi=np.asarray(hi, dtype="int64"))
-    return out
-
-
 def fill_long(long_df: DataFrame, keys: list[str], x: str = "x",
               value: str = "value", method: str = "cubic",
               carry_last: bool = False, chunk_seconds: int = CHUNK_SECONDS,
-              context_points: int = CONTEXT_POINTS) -> DataFrame:
+              context_points: int = CONTEXT_POINTS,
+              materialize: bool = True) -> DataFrame:
     """Fill null ``value`` rows of each series keyed by ``keys``.
 
     ``long_df`` holds one row per series point with a numeric ``x``.
@@ -131,7 +110,8 @@ def fill_long(long_df: DataFrame, keys: list[str], x: str = "x",
     Method 'linear': straight lines between neighbouring known points, and
     with ``carry_last`` nulls after the last known point repeat it.
     Returns the input columns plus ``filled`` (true where a value was
-    computed).
+    computed).  With ``materialize`` the routed input is checkpointed to
+    the shared folder once, since four branches of the plan read it.
     """
     have = F.col(value).isNotNull()
     d = long_df.withColumn("_chunk", F.floor(F.col(x) / F.lit(chunk_seconds))
@@ -145,39 +125,53 @@ def fill_long(long_df: DataFrame, keys: list[str], x: str = "x",
     is_target = (~have & (F.col(x) > F.col("_first"))
                  & (F.col(x) < upper) & (F.col("_n") >= 2))
     d = d.withColumn("_target", F.coalesce(is_target, F.lit(False)))
+    if materialize:
+        d = reliable_checkpoint(d)
 
     summary = d.groupBy(*keys, "_chunk").agg(
         F.count_if(have).alias("_known"),
         F.count_if(F.col("_target")).alias("_targets"))
-    key_fields = [f for f in summary.schema.fields if f.name in keys]
-    ctx_schema = T.StructType(key_fields + [
-        T.StructField("_chunk", T.LongType()),
-        T.StructField("_lo", T.LongType()), T.StructField("_hi", T.LongType())])
-    # Chunk summaries are tiny (one row per series and chunk).
-    context = summary.groupBy(*keys).applyInPandas(
-        lambda pdf: _chunk_context(pdf, context_points), ctx_schema)
-    routes = context.select(*keys, "_chunk", F.explode(
-        F.sequence("_lo", "_hi")).alias("_src"))
-
-    known = d.where(have).select(*keys, F.col("_chunk").alias("_src"), x, value)
+    # Context range of each chunk with gaps: back to the latest chunk that
+    # still leaves ``context_points`` known points before this one, and
+    # forward likewise.  Summaries are one row per series and chunk.
+    by_chunk = Window.partitionBy(*keys).orderBy("_chunk")
+    summary = summary.withColumns({
+        "_before": F.sum("_known").over(by_chunk.rowsBetween(
+            Window.unboundedPreceding, -1)),
+        "_through": F.sum("_known").over(by_chunk.rowsBetween(
+            Window.unboundedPreceding, Window.currentRow))})
+    summary = summary.withColumn("_before", F.coalesce("_before", F.lit(0)))
+    back = Window.partitionBy(*keys).orderBy("_before").rangeBetween(
+        Window.unboundedPreceding, -context_points)
+    ahead = Window.partitionBy(*keys).orderBy("_through").rangeBetween(
+        context_points, Window.unboundedFollowing)
+    first_chunk = F.min("_chunk").over(Window.partitionBy(*keys))
+    last_chunk = F.max("_chunk").over(Window.partitionBy(*keys))
+    # Chunks whose start leaves at least P known points up to this chunk.
+    summary = summary.withColumns({
+        "_lo": F.coalesce(F.max("_chunk").over(back), first_chunk),
+        "_hi": F.coalesce(F.min("_chunk").over(ahead), last_chunk)})
+    routes = (summary.where(F.col("_targets") > 0)
+              .select(*keys, "_chunk", F.explode(
+                  F.sequence(F.least("_lo", "_chunk"), F.greatest("_hi", "_chunk")))
+                  .alias("_src")))
+
+    payload = list(long_df.columns)
+    known = d.where(have).select(*payload, F.col("_chunk").alias("_src"))
     ctx_rows = (routes.join(known, [*keys, "_src"])
-                .select(*keys, "_chunk", x, value, F.lit(False).alias("_target")))
-    targets = d.where("_target").select(*keys, "_chunk", x, value,
+                .select(*payload, "_chunk", F.lit(False).alias("_target")))
+    targets = d.where("_target").select(*payload, "_chunk",
                                         F.lit(True).alias("_target"))
     work = ctx_rows.unionByName(targets)
-    out_schema = T.StructType(
-        [f for f in long_df.schema.fields if f.name in keys]
-        + [T.StructField(x, long_df.schema[x].dataType),
-           T.StructField("_filled_value", T.DoubleType())])
-    key_names = list(keys)
+    out_schema = T.StructType(list(long_df.schema.fields) + [
+        T.StructField("filled", T.BooleanType())])
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         tgt = pdf["_target"].to_numpy(dtype=bool)
         kx = pdf.loc[~tgt, x].to_numpy(dtype="float64")
         ky = pdf.loc[~tgt, value].to_numpy(dtype="float64")
-        at_raw = pdf.loc[tgt, x]
-        at = at_raw.to_numpy(dtype="float64")
-        # Deduplicate knots routed twice (never happens for distinct x).
+        res = pdf.loc[tgt, payload].copy()
+        at = res[x].to_numpy(dtype="float64")
         kx, idx = np.unique(kx, return_index=True)
         ky = ky[idx]
         if len(at) == 0 or len(kx) == 0:
@@ -187,21 +181,12 @@ def fill_long(long_df: DataFrame, keys: list[str], x: str = "x",
             vals = interpolate(kx - origin, ky, at - origin, method)
             if carry_last:
                 vals = np.where(at > kx[-1], ky[-1], vals)
-        res = pdf.loc[tgt, key_names].copy()
-        res[x] = at_raw.to_numpy()
-        res["_filled_value"] = vals
-        return res[key_names + [x, "_filled_value"]]
-
-    solved = work.groupBy(*keys, "_chunk").applyInPandas(solve, out_schema)
-    solved = solved.withColumn("_filled_value", F.when(
-        F.isnan("_filled_value"), F.lit(None).cast("double"))
-        .otherwise(F.col("_filled_value")))
-    # Rows that are not gaps pass through untouched; only gap rows are
-    # shuffled back to meet their computed values.
-    passed = d.where(~F.col("_target")).select(
-        *long_df.columns, F.lit(False).alias("filled"))
-    gaps = (d.where("_target").join(solved, [*keys, x], "left")
-            .withColumn(value, F.col("_filled_value"))
-            .select(*long_df.columns,
-                    F.col("_filled_value").isNotNull().alias("filled")))
+        ok = ~np.isnan(vals)
+        res[value] = np.where(ok, vals, None)
+        res["filled"] = ok
+        return res
+
+    gaps = work.groupBy(*keys, "_chunk").applyInPandas(solve, out_schema)
+    # Rows that are not gaps pass through untouched.
+    passed = d.where(~F.col("_target")).select(*payload, F.lit(False).alias("filled"))
     return passed.unionByName(gaps)
