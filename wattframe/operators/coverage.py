@@ -39,3 +39,25 @@ def site_zone_coverage(zones: DataFrame, sites: DataFrame, grid: DataFrame,
     return listed.unionByName(orphans.select(
         "zone_code", F.lit(False).alias("known"), "n_sites", "n_with_grid",
         "n_with_history"))
+
+
+def load_weather_alignment(model_input: DataFrame, assembled: DataFrame) -> DataFrame:
+    """Per zone: spine slots, those with a load reading, and readings dropped."""
+    actual = (assembled.where(F.col("actual_load").isNotNull())
+              .select("zone_code", "ts").withColumn("_a", F.lit(True)))
+    spine = model_input.select("zone_code", "ts")
+    bounds = spine.groupBy("zone_code").agg(F.count(F.lit(1)).alias("n_spine"),
+                                            F.min("ts").alias("first_spine"),
+                                            F.max("ts").alias("last_spine"))
+    with_actual = (spine.join(actual, ["zone_code", "ts"], "left_semi")
+                   .groupBy("zone_code").agg(F.count(F.lit(1)).alias("n_with_actual")))
+    dropped = (actual.join(bounds, "zone_code")
+               .where(F.col("ts").between(F.col("first_spine"), F.col("last_spine")))
+               .join(spine, ["zone_code", "ts"], "left_anti")
+               .groupBy("zone_code").agg(F.count(F.lit(1)).alias("n_dropped")))
+    return (bounds.join(with_actual, "zone_code", "left")
+            .join(dropped, "zone_code", "left")
+            .select("zone_code", "n_spine",
+                    F.coalesce("n_with_actual", F.lit(0)).cast("bigint").alias("n_with_actual"),
+                    F.coalesce("n_dropped", F.lit(0)).cast("bigint").alias("n_dropped"),
+                    "first_spine", "last_spine"))
