@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from wattframe.operators import evaluate, features, holidays, selection, series
 from wattframe.operators import timeseries, weather_views
 from wattframe.plans import ingest
-from wattframe.session import reliable_checkpoint
-from wattframe.sources.tables import Tables
+from wattframe.session import input_signature, memoised, reliable_checkpoint
+from wattframe.sources.tables import Tables, table_path
 
 ZSCORE_TRAIN_END = dt.datetime(2024, 1, 14)
 BACKTEST_FIRST_ORIGIN = dt.date(2024, 1, 8)
@@ -75,7 +75,18 @@ def model_input_build(spark: SparkSession, root: str, materialize: bool = True
     return reliable_checkpoint(out) if materialize else out
 
 
+FEATURE_INPUTS = ["weather_grid", "weather_history", "weather_sites", "grid_load",
+                  "load_zones", "public_holidays"]
+
+
 def _feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table, built once per application for unchanged inputs."""
+    key = ("feature_table", root, input_signature(
+        spark, [table_path(root, n) for n in FEATURE_INPUTS]))
+    return memoised(spark, key, lambda: _build_feature_table(spark, root))
+
+
+def _build_feature_table(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     model_input = model_input_build(spark, root)
     filled_load = reliable_checkpoint(interpolate_load_cubic(spark, root))

@@ -52,3 +52,36 @@ def reliable_checkpoint(df):
     """Cut lineage by writing ``df`` to the shared checkpoint folder."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def input_signature(spark: SparkSession, paths: list[str]) -> tuple:
+    """(path, length, modification time) of every file under ``paths``.
+
+    Used to key memoised intermediate results: the same inputs always give
+    the same result, and any change to an input file changes the key.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            out.append((p, -1, -1))
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out))
+
+
+_MEMO: dict = {}
+
+
+def memoised(spark: SparkSession, key: tuple, build):
+    """Result of ``build()`` kept for this Spark application and key."""
+    full = (spark.sparkContext.applicationId, key)
+    if full not in _MEMO:
+        _MEMO[full] = build()
+    return _MEMO[full]
