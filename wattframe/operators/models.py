@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wattframe.operators import trees as T
 from wattframe.operators.selection import SCALAR_CANDIDATES
-from wattframe.session import reliable_checkpoint
+from wattframe.session import reliable_checkpoint, ship_package
 
 # Categorical features with fixed domains (codes 0 .. n-1 after encoding).
 CATEGORICAL_DOMAINS = {"hour": 24, "weekday": 7, "month": 12, "august": 2, "holiday": 3}
@@ -270,6 +270,7 @@ def score(rows: DataFrame, nodes: DataFrame, explain: bool = False) -> DataFrame
     (used for forests).
     """
     want_shap = bool(explain)
+    ship_package(rows.sparkSession)
 
     def run(key, xs: pd.DataFrame, ns: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -318,6 +319,7 @@ def attribute(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     tree ids, every tree is attributed in its own task, and the per-tree
     arrays are summed per row by a grouped aggregation.
     """
+    ship_package(rows.sparkSession)
     model_key = ["zone_code", "kind", "q"]
     tree_ids = (nodes.groupBy(*model_key).agg(F.max("tree_id").alias("_last"))
                 .select(*[F.col(c).alias(f"_{c}") for c in model_key], "_last"))

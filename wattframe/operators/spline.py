@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattframe.session import reliable_checkpoint
+from wattframe.session import reliable_checkpoint, ship_package
 
 CHUNK_SECONDS = 7 * 86400
 CONTEXT_POINTS = 32
@@ -113,6 +113,7 @@ def fill_long(long_df: DataFrame, keys: list[str], x: str = "x",
     computed).  With ``materialize`` the routed input is checkpointed to
     the shared folder once, since four branches of the plan read it.
     """
+    ship_package(long_df.sparkSession)
     have = F.col(value).isNotNull()
     d = long_df.withColumn("_chunk", F.floor(F.col(x) / F.lit(chunk_seconds))
                            .cast("bigint"))

@@ -79,16 +79,25 @@ FEATURE_INPUTS = ["weather_grid", "weather_history", "weather_sites", "grid_load
                   "load_zones", "public_holidays"]
 
 
-def _feature_table(spark: SparkSession, root: str) -> DataFrame:
-    """The feature table, built once per application for unchanged inputs."""
+def _feature_table(spark: SparkSession, root: str,
+                   model_input: DataFrame | None = None) -> DataFrame:
+    """The feature table, built once per application for unchanged inputs.
+
+    With ``model_input`` (a stored model input table) the features are built
+    on it instead of rebuilding the model input from the landed tables.
+    """
+    if model_input is not None:
+        return _build_feature_table(spark, root, model_input)
     key = ("feature_table", root, input_signature(
         spark, [table_path(root, n) for n in FEATURE_INPUTS]))
     return memoised(spark, key, lambda: _build_feature_table(spark, root))
 
 
-def _build_feature_table(spark: SparkSession, root: str) -> DataFrame:
+def _build_feature_table(spark: SparkSession, root: str,
+                         model_input: DataFrame | None = None) -> DataFrame:
     t = Tables(spark, root)
-    model_input = model_input_build(spark, root)
+    if model_input is None:
+        model_input = model_input_build(spark, root)
     filled_load = reliable_checkpoint(interpolate_load_cubic(spark, root))
     return reliable_checkpoint(features.feature_table(
         model_input, t.load_zones, holiday_calendar(spark, root), filled_load))
@@ -124,8 +133,8 @@ def temperature_features(spark: SparkSession, root: str) -> DataFrame:
                                                   *features.TEMPERATURE_COLUMNS)
 
 
-def _split(spark: SparkSession, root: str) -> DataFrame:
-    feats = _feature_table(spark, root)
+def _split(spark: SparkSession, root: str, model_input: DataFrame | None = None) -> DataFrame:
+    feats = _feature_table(spark, root, model_input)
     return features.time_split(feats, ingest.forecast_cutoff(spark, root))
 
 

@@ -26,18 +26,21 @@ BAND_QUANTILES = (0.1, 0.5, 0.9)
 class TrainingRun:
     """Shared state of one training run over the tables of ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, model_dir: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, model_dir: str | None = None,
+                 model_input: DataFrame | None = None):
         self.spark = spark
         self.root = root
+        self.model_input = model_input
         self.model_dir = model_dir or scratch_path(spark, "models")
-        self.key = ("training", root, input_signature(
+        self.key = ("training", root, model_dir, model_input is not None, input_signature(
             spark, [table_path(root, n) for n in feature_plans.FEATURE_INPUTS]))
         (self.split, self.ranking, self.selected_df, self.selected,
          self.design) = memoised(spark, self.key + ("prepared",), self._prepare)
         self._nodes: dict[tuple[str, float], DataFrame] = {}
 
     def _prepare(self):
-        split = reliable_checkpoint(feature_plans._split(self.spark, self.root))
+        split = reliable_checkpoint(feature_plans._split(self.spark, self.root,
+                                                         self.model_input))
         train = split.where(F.col("split") == "train")
         ranking = reliable_checkpoint(selection.spearman_ranking(train))
         selected_df = selection.select_features(ranking)

@@ -85,3 +85,48 @@ def memoised(spark: SparkSession, key: tuple, build):
     if full not in _MEMO:
         _MEMO[full] = build()
     return _MEMO[full]
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    The package is zipped once into the shared folder and added with
+    ``addPyFile``; a package already installed on the cluster makes this
+    harmless.
+    """
+    import hashlib
+    import io
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(pkg):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    data = buf.getvalue()
+    target = f"{shared_dir(spark)}/wattframe/pkg-{hashlib.sha1(data).hexdigest()[:16]}.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        out = fs.create(path, False)
+        out.write(bytearray(data))
+        out.close()
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
+
+
+def require_utc(spark: SparkSession) -> None:
+    """Pin the session clock to UTC: instants and wall clocks are explicit."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

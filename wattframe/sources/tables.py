@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattframe.session import require_utc
+
 SCHEMAS = {
     "load_zones": (
         "zone_code STRING, zone_name STRING, country_code STRING, "
@@ -53,6 +55,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table from ``root`` with its declared schema."""
+    require_utc(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
