@@ -124,6 +124,8 @@ def with_lags(rows: DataFrame, source: DataFrame, lags=LAG_DAYS) -> DataFrame:
                .agg(*[F.max(F.when(F.col("_n") == n, F.col("_v"))).alias(f"lag_{n}")
                       for n in lags]))
     out = rows.join(answers, ["zone_code", "ts"], "left")
+    if not {364, 365} <= set(lags):
+        return out
     return out.withColumn("seasonal_lag", F.when(F.col("holiday") == 1, F.col("lag_365"))
                           .otherwise(F.col("lag_364")))
 
