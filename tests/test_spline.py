@@ -60,3 +60,10 @@ def test_linear_fill_carries_last_value(spark):
                      context_points=1).toPandas().sort_values("x"))
     assert np.allclose(got["value"].to_numpy(dtype=float), [np.nan, 1, 2, 3, 3],
                        equal_nan=True)
+
+
+def test_linear_fill_single_reading_carries_forward(spark):
+    rows = [("a", 0.0, None), ("a", 1.0, 4.0), ("a", 2.0, None), ("a", 3.0, None)]
+    got = (fill_long(_series(spark, rows), ["k"], method="linear", carry_last=True,
+                     context_points=1).toPandas().sort_values("x"))
+    assert np.allclose(got["value"].to_numpy(dtype=float), [np.nan, 4, 4, 4], equal_nan=True)

@@ -123,8 +123,9 @@ def fill_long(long_df: DataFrame, keys: list[str], x: str = "x",
         F.count_if(have).alias("_n"))
     d = d.join(span, keys, "left")
     upper = F.lit(float("inf")) if carry_last else F.col("_last")
-    is_target = (~have & (F.col(x) > F.col("_first"))
-                 & (F.col(x) < upper) & (F.col("_n") >= 2))
+    # Interior gaps need two known neighbours; carrying forward needs one.
+    enough = (F.col("_n") >= 1) if carry_last else (F.col("_n") >= 2)
+    is_target = (~have & (F.col(x) > F.col("_first")) & (F.col(x) < upper) & enough)
     d = d.withColumn("_target", F.coalesce(is_target, F.lit(False)))
     if materialize:
         d = reliable_checkpoint(d)
