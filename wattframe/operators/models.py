@@ -204,9 +204,20 @@ def fit_quantile_boosting(train: DataFrame, q: float, rounds: int, depth: int,
         step = F.element_at(F.create_map(*[x for lid, v in values.items()
                                            for x in (F.lit(lid), F.lit(v))]),
                             F.col("_leaf"))
+        previous = df
         df = with_leaf.withColumn("F", F.col("F") + F.coalesce(step, F.lit(0.0))).drop("_leaf")
         if (r + 1) % CHECKPOINT_EVERY == 0:
             df = reliable_checkpoint(df)
+        else:
+            # The next tree fit reads this round's frame several times;
+            # keep it cached (lost blocks are recomputed from the last
+            # checkpoint) and release the previous round's copy.
+            df = df.persist()
+            df.count()
+        if previous.is_cached:
+            previous.unpersist()
+    if df.is_cached:
+        df.unpersist()
     return nodes
 
 
