@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattframe.functions.clock import days_interval, minutes_interval, wall_clock
+from wattframe.functions.clock import days_interval, wall_clock
 from wattframe.functions.weather import celsius, cooling_degrees, heating_degrees
 from wattframe.operators.decode import CANONICAL, DERIVED
 from wattframe.operators.series import ENERGY_NAMES

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor,
                                    RandomForestRegressor)
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattframe.operators import trees as T
@@ -371,15 +371,33 @@ def attribute(rows: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def feature_importance(spark, model_dir: str, selected: dict[str, list[str]]) -> DataFrame:
-    """Impurity importance of each zone forest's features (normalised to 1)."""
-    from pyspark.ml.regression import RandomForestRegressionModel
-    rows = []
-    for zone, names in selected.items():
-        model = RandomForestRegressionModel.load(f"{model_dir}/forest/{zone}")
-        imp = model.featureImportances.toArray()
-        rows += [(zone, n, float(imp[i]) if i < len(imp) else 0.0)
-                 for i, n in enumerate(names)]
-    return spark.createDataFrame(rows, "zone_code STRING, feature STRING, importance DOUBLE")
+    """Impurity importance of each zone forest's features, normalised to 1.
+
+    Read from the saved forests' node data: every split adds its gain times
+    its cover to its feature; totals are averaged over trees (a constant
+    factor) and normalised per zone.  Unused features get 0.
+    """
+    parts = []
+    for zone in selected:
+        data = spark.read.parquet(f"{model_dir}/forest/{zone}/data")
+        parts.append(data.select(F.lit(zone).alias("zone_code"),
+                                 F.col("nodeData.split.featureIndex").alias("i"),
+                                 (F.col("nodeData.gain") * F.col("nodeData.impurityStats")[0])
+                                 .alias("decrease"), F.col("nodeData.leftChild").alias("left")))
+    nodes = parts[0]
+    for p in parts[1:]:
+        nodes = nodes.unionByName(p)
+    totals = (nodes.where(F.col("left") >= 0).groupBy("zone_code", "i")
+              .agg(F.sum("decrease").alias("d")))
+    names = spark.createDataFrame([(z, i, n) for z, ns in selected.items()
+                                   for i, n in enumerate(ns)],
+                                  "zone_code STRING, i INT, feature STRING")
+    per = names.join(totals, ["zone_code", "i"], "left").withColumn(
+        "d", F.coalesce("d", F.lit(0.0)))
+    zone_total = F.sum("d").over(Window.partitionBy("zone_code"))
+    return per.select("zone_code", "feature",
+                      F.coalesce(F.try_divide(F.col("d"), zone_total), F.lit(0.0))
+                      .alias("importance"))
 
 
 def selection_map(selected: DataFrame) -> dict[str, list[str]]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattframe.functions.clock import epoch_seconds, minutes_interval
+from wattframe.functions.clock import epoch_seconds
 from wattframe.functions.weather import with_derived_weather
 from wattframe.operators.decode import CANONICAL, DERIVED
 from wattframe.operators.series import quarter_hour_grid
