@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattframe.llm import language, licenses, lines, mixing, quality, simhash, toxicity
+from wattframe.llm import decontaminate, language, licenses, lines, mixing, nearest, quality, simhash, toxicity
 from wattframe.session import configure, reliable_checkpoint, ship_package
 
 
@@ -78,3 +78,13 @@ def language_scores(spark: SparkSession, root: str) -> DataFrame:
     counts = reliable_checkpoint(language.count_corpus(docs.where(~out)))
     scored = language.score_texts(docs, counts, language.grow_tree(counts), ["doc_id"])
     return scored.select("doc_id", out.alias("held_out"), *scored.columns[1:])
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items found in documents."""
+    return decontaminate.leaked_items(read(spark, root, "documents"), read(spark, root, "benchmark"), ["doc_id"]).drop("row_key")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return nearest.nearest_vectors(read(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
