@@ -64,16 +64,17 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", order: str = "doc_i
 
     Texts of fewer than ``size`` lines have no window and stay as they are, and so
     do windows of blank lines.  Rows equal in ``order`` and text count as one
-    document and are treated alike.  A null text stays null.
+    document and are treated alike.  A null text stays null.  A column ``removed_lines`` is replaced.
     """
     marked = docs.withColumn("__row_key", _row_key(text, order))
     covered = repeated_lines(docs, text, order, size=size, line_break=line_break).select(
         F.col("row_key").alias("__key"), F.col("covered").alias("__covered"))
     joined = marked.join(covered, F.col("__row_key") == F.col("__key"), "left")
-    lines = _lines(F.col(text), line_break)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__covered"))
-    rest = F.when(F.col("__covered").isNull(), F.col(text)).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(lines, i)), ""))
+    # The array of one array binds the lines to a name, so that a text is split once.
+    rest = F.get(F.transform(F.array(_lines(F.col(text), line_break)), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__covered")),
+        lambda i: F.get(lines, i)), "")), F.lit(0))
+    rest = F.when(F.col("__covered").isNull(), F.col(text)).otherwise(rest)
     return joined.select(
-        *(rest.alias(c) if c == text else F.col(c) for c in docs.columns),
+        *(rest.alias(c) if c == text else F.col(c) for c in docs.columns if c != "removed_lines"),
         F.coalesce(F.size("__covered"), F.lit(0)).alias("removed_lines"))
