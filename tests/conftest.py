@@ -23,12 +23,11 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC"))
+    # A running session refuses to change this setting.
+    builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="wattframe-ckpt-"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     configure(session)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir",
-                         tempfile.mkdtemp(prefix="wattframe-ckpt-"))
     yield session
 
 

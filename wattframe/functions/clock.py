@@ -24,7 +24,7 @@ def epoch_micros(ts: Column) -> Column:
 
 def parse_text_timestamp(text: Column) -> Column:
     """Parse 'YYYY-MM-DD' or 'YYYY-MM-DD HH:MM:SS' text; null if neither."""
-    t = F.trim(text)
+    t = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
     full = F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss"))
     day = F.try_to_timestamp(t, F.lit("yyyy-MM-dd"))
     return F.coalesce(full, day).cast("timestamp_ntz")

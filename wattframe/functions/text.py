@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 def money_format(x: Column, decimals: int = 2) -> Column:
     """Round half away from zero and group thousands: 1,234,567.89.
 
-    Sums of values with a few decimals carry float noise, so the value is
-    first settled to 6 decimals, then rounded to ``decimals`` on its decimal
-    form.
+    Sums carry float noise from about the eleventh decimal on, which would
+    decide ties; the value is settled to 10 decimals to take it away.
     """
-    return F.format_number(F.round(F.round(x, 6), decimals), decimals)
+    return F.format_number(F.round(F.round(x, 10), decimals), decimals)
 
 
 def signed_entry(feature: Column, value: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattframe.operators.features import WEATHER_FIELDS
+from wattframe.session import reliable_checkpoint
 
 SCALAR_CANDIDATES = {
     "hour": "hour", "weekday": "weekday", "month": "month", "august": "august",
@@ -24,9 +25,9 @@ FORCED = ["hour", "weekday", "month", "august", "holiday"]
 THRESHOLD = 0.2
 
 
-def candidate_values(rows: DataFrame) -> DataFrame:
-    """Long (zone_code, ts, feature, value) rows of every candidate present."""
-    scalars = rows.select("zone_code", "ts", F.explode(F.array(*[
+def candidate_values(rows: DataFrame, carried: str = "ts") -> DataFrame:
+    """Long (zone_code, ``carried``, feature, value) rows of every candidate present."""
+    scalars = rows.select("zone_code", carried, F.explode(F.array(*[
         F.struct(F.lit(name).alias("feature"),
                  F.col(col).cast("double").alias("value"))
         for name, col in SCALAR_CANDIDATES.items()])).alias("c"))
@@ -38,9 +39,9 @@ def candidate_values(rows: DataFrame) -> DataFrame:
                  e["hdd"].alias("value")),
         F.struct(F.concat(F.lit("cdd@"), e["site_id"].cast("string")).alias("feature"),
                  e["cdd"].alias("value")))))
-    sites = rows.select("zone_code", "ts", F.explode(F.concat(per_site, degree)).alias("c"))
+    sites = rows.select("zone_code", carried, F.explode(F.concat(per_site, degree)).alias("c"))
     return scalars.unionByName(sites).select(
-        "zone_code", "ts", F.col("c.feature").alias("feature"),
+        "zone_code", carried, F.col("c.feature").alias("feature"),
         F.col("c.value").alias("value"))
 
 
@@ -54,49 +55,43 @@ def _average_ranks(counts: DataFrame, keys: list[str], value: str, n: str) -> Da
 
 
 def spearman_ranking(train: DataFrame) -> DataFrame:
-    """(zone_code, feature, rho, n_rows) over training rows, nulls as 0."""
-    label = train.select("zone_code", "ts",
-                         F.coalesce("actual_load", F.lit(0.0)).alias("y"))
-    sizes = label.groupBy("zone_code").agg(F.count(F.lit(1)).alias("_n"))
-    ycounts = (label.groupBy("zone_code", "y").agg(F.count(F.lit(1)).alias("_c"))
+    """(zone_code, feature, rho, n_rows) over training rows, nulls as 0.
+
+    The label's rank deviation is attached to each row before its candidates
+    are listed, and summed per distinct candidate value.  The covariance
+    follows from those sums, so the long list is aggregated once, before its
+    shuffle, and never joined.
+    """
+    rows = train.withColumn("_y", F.coalesce("actual_load", F.lit(0.0)))
+    sizes = rows.groupBy("zone_code").agg(F.count(F.lit(1)).alias("_n"))
+    ycounts = (rows.groupBy("zone_code", "_y").agg(F.count(F.lit(1)).alias("_c"))
                .join(sizes, "zone_code"))
-    yrank = _average_ranks(ycounts, ["zone_code"], "y", "_n")
-    ydev = (label.join(yrank.select("zone_code", "y", F.col("_d").alias("_dy")),
-                       ["zone_code", "y"])
-            .select("zone_code", "ts", "_dy"))
+    yrank = _average_ranks(ycounts, ["zone_code"], "_y", "_n")
     yvar = yrank.groupBy("zone_code").agg(
         F.sum(F.col("_c") * F.col("_d") * F.col("_d")).alias("_syy"))
+    ranked = rows.join(yrank.select("zone_code", "_y", F.col("_d").alias("_dy")),
+                       ["zone_code", "_y"])
 
-    vals = candidate_values(train).withColumn("value", F.coalesce("value", F.lit(0.0)))
-    counts = vals.groupBy("zone_code", "feature", "value").agg(
-        F.count(F.lit(1)).alias("_c"))
-    present = (counts.groupBy("zone_code", "feature").agg(F.sum("_c").alias("_m"))
-               .join(sizes, "zone_code"))
-    implicit = (present.where(F.col("_m") < F.col("_n"))
+    counts = reliable_checkpoint(
+        candidate_values(ranked, "_dy")
+        .groupBy("zone_code", "feature", F.coalesce("value", F.lit(0.0)).alias("value"))
+        .agg(F.count(F.lit(1)).alias("_c"), F.sum("_dy").alias("_dy")))
+    # Rows without an explicit value hold 0; their label deviations sum to
+    # minus those of the explicit rows, since all deviations sum to zero.
+    implicit = (counts.groupBy("zone_code", "feature")
+                .agg(F.sum("_c").alias("_m"), F.sum("_dy").alias("_sy"))
+                .join(sizes, "zone_code").where(F.col("_m") < F.col("_n"))
                 .select("zone_code", "feature", F.lit(0.0).alias("value"),
-                        (F.col("_n") - F.col("_m")).alias("_c")))
+                        (F.col("_n") - F.col("_m")).alias("_c"), (-F.col("_sy")).alias("_dy")))
     full = (counts.unionByName(implicit)
-            .groupBy("zone_code", "feature", "value").agg(F.sum("_c").alias("_c"))
+            .groupBy("zone_code", "feature", "value")
+            .agg(F.sum("_c").alias("_c"), F.sum("_dy").alias("_dy"))
             .join(sizes, "zone_code"))
-    xrank = _average_ranks(full, ["zone_code", "feature"], "value", "_n")
-    xvar = xrank.groupBy("zone_code", "feature").agg(
-        F.sum(F.col("_c") * F.col("_d") * F.col("_d")).alias("_sxx"))
-    zero_dev = xrank.where(F.col("value") == 0.0).select(
-        "zone_code", "feature", F.col("_d").alias("_d0"))
-
-    explicit = (vals.join(xrank.select("zone_code", "feature", "value", "_d"),
-                          ["zone_code", "feature", "value"])
-                .join(ydev, ["zone_code", "ts"])
-                .groupBy("zone_code", "feature")
-                .agg(F.sum(F.col("_d") * F.col("_dy")).alias("_sxy"),
-                     F.sum("_dy").alias("_sy")))
-    # Rows without an explicit value hold 0; their label deviations sum to
-    # minus those of the explicit rows, since all deviations sum to zero.
-    cov = (explicit.join(present, ["zone_code", "feature"])
-           .join(zero_dev, ["zone_code", "feature"], "left")
-           .withColumn("_sxy", F.col("_sxy") + F.when(
-               F.col("_m") < F.col("_n"), -F.col("_d0") * F.col("_sy")).otherwise(0.0)))
-    out = cov.join(xvar, ["zone_code", "feature"]).join(yvar, "zone_code")
+    out = (_average_ranks(full, ["zone_code", "feature"], "value", "_n")
+           .groupBy("zone_code", "feature").agg(
+               F.sum(F.col("_c") * F.col("_d") * F.col("_d")).alias("_sxx"),
+               F.sum(F.col("_d") * F.col("_dy")).alias("_sxy"), F.max("_n").alias("_n"))
+           .join(yvar, "zone_code"))
     den = F.sqrt(F.col("_sxx") * F.col("_syy"))
     rho = F.when((F.col("_sxx") > 0) & (F.col("_syy") > 0), F.col("_sxy") / den)
     return out.select("zone_code", "feature", rho.alias("rho"),

@@ -153,8 +153,8 @@ def load_data_quality(deliveries: DataFrame) -> DataFrame:
         .alias("_late"))
     nxt = F.lead("ts").over(Window.partitionBy(*series).orderBy("ts"))
     step = _resolution_micros(F.col("_w.resolution"))
-    gap = F.floor((epoch_micros(F.col("_next")) - epoch_micros(F.col("ts")))
-                  / step) - F.lit(1)
+    gap = F.greatest(F.floor((epoch_micros(F.col("_next")) - epoch_micros(F.col("ts")))
+                             / step) - F.lit(1), F.lit(0))
     return (per_key.withColumn("_next", nxt)
             .groupBy(*series).agg(
                 F.sum("_rows").cast("bigint").alias("n_rows"),

@@ -84,7 +84,9 @@ class LeafPaths:
         """o[row, leaf, j]: does the row meet the path's conditions on feature j."""
         xv = x[:, self.feat]                                   # rows x leaves x depth
         cont = (xv > self.lo) & (xv <= self.hi)
-        codes = np.clip(np.nan_to_num(xv, nan=0.0), 0, 62).astype(np.int64)
+        codes = np.where(self.cat, np.nan_to_num(xv, nan=0.0), 0).astype(np.int64)
+        if codes.size and (codes.min() < 0 or codes.max() > 62):
+            raise ValueError("category codes must lie between 0 and 62")
         catok = ((self.mask >> codes) & 1).astype(bool)
         o = np.where(self.cat, catok, cont)
         return o & self.valid

@@ -30,7 +30,7 @@ def history_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def resume_range(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Date range of forecast runs still to fetch."""
-    return landing.resume_range(parse_history_times(spark, root), as_of)
+    return landing.resume_range(hist.stored_run_times(Tables(spark, root).weather_history), as_of)
 
 
 def ingest_windows(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:

@@ -32,7 +32,9 @@ class TrainingRun:
         self.root = root
         self.model_input = model_input
         self.model_dir = model_dir or scratch_path(spark, "models")
-        self.key = ("training", root, model_dir, model_input is not None, input_signature(
+        # A model input is told apart by the files it reads.
+        given = tuple(sorted(model_input.inputFiles())) if model_input is not None else None
+        self.key = ("training", root, model_dir, given, input_signature(
             spark, [table_path(root, n) for n in feature_plans.FEATURE_INPUTS]))
         (self.split, self.ranking, self.selected_df, self.selected,
          self.design) = memoised(spark, self.key + ("prepared",), self._prepare)

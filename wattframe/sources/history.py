@@ -37,6 +37,12 @@ def parse_history_times(history: DataFrame) -> DataFrame:
                     *[nan_to_null(F.col(c)).alias(c) for c in MEASURES]))
 
 
+def stored_run_times(history: DataFrame) -> DataFrame:
+    """Every readable ``run_time``, also of rows whose valid time is not."""
+    return (history.select(parse_text_timestamp(F.col("run_time")).alias("run_time"))
+            .where(F.col("run_time").isNotNull()))
+
+
 def history_quarantine(history: DataFrame) -> DataFrame:
     """History rows whose times cannot be read, with the reason."""
     p = _with_parsed(history)
