@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattframe.session import reliable_checkpoint
+
 #: Lines end at a line feed, and also after a sentence, since many documents
 #: hold a whole paragraph in one line.  The breaks have no width, so that joined
 #: lines give the text again.
@@ -25,11 +27,10 @@ def line_windows(docs: DataFrame, text: str, order: str, size: int, line_break:
     lines = F.transform(_lines(F.col(text), line_break), lambda line: F.xxhash64(F.trim(F.translate(line, "\r\n\t", "   "))))
     blank = F.xxhash64(F.lit(""))
     hashes = F.transform(
-        F.sequence(F.lit(1), F.size("lines") - (size - 1)),
+        F.when(F.size("lines") >= size, F.sequence(F.lit(1), F.size("lines") - (size - 1))),
         lambda i: F.when(F.exists(F.slice("lines", i, size), lambda h: h != blank),
                          F.xxhash64(*(F.element_at("lines", (i + k).cast("int")) for k in range(size)))))
     return (docs.select(F.col(order).alias("first_order"), _row_key(text, order).alias("row_key"), lines.alias("lines"))
-            .where(F.size("lines") >= size)
             .select("first_order", "row_key", F.posexplode(hashes).alias("at", "window"))
             .where("window is not null"))
 
@@ -48,8 +49,10 @@ def repeated_lines(docs: DataFrame, text: str = "text", order: str = "doc_id", *
     """
     windows = line_windows(docs, text, order, size, line_break)
     place = F.struct("first_order", "row_key", "at")
-    repeated = (windows.groupBy("window").agg(F.min(place).alias("kept"), F.count("*").alias("n"))
-                .where("n > 1").select("window", "kept"))
+    # Stored, so that the join deals out both sides itself and can split a frequent window.
+    repeated = reliable_checkpoint(
+        windows.groupBy("window").agg(F.min(place).alias("kept"), F.count("*").alias("n"))
+        .where("n > 1").select("window", "kept"))
     later = windows.join(repeated, "window").where(~place.eqNullSafe(F.col("kept")))
     start = F.when((F.col("row_key") == F.col("kept.row_key")), F.greatest("at", F.col("kept.at") + size)).otherwise(F.col("at"))
     return (later.select("row_key", start.alias("start"), (F.col("at") + size - 1).alias("end")).where("start <= end")
