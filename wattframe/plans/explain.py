@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattframe.operators import evaluate, explain, series
+from wattframe.operators import evaluate, explain, monitors, series
 from wattframe.plans import ingest
 from wattframe.sources.tables import Tables
 
@@ -51,6 +51,12 @@ def feature_attribution_summary(spark: SparkSession, root: str) -> DataFrame:
     return explain.feature_attribution_summary(explained_forecast_table(spark, root))
 
 
+def attribution_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Change of each feature's mean absolute attribution between runs."""
+    t = Tables(spark, root)
+    return monitors.attribution_drift(t.issued_forecasts, t.forecast_shap)
+
+
 def dashboard_period_explain(spark: SparkSession, root: str,
                              at: dt.datetime = DASHBOARD_AT, level: str = "daily",
                              n: int = DRIVERS) -> DataFrame:

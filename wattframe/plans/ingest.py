@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattframe.operators import cells, decode, series, vintage
+from wattframe.operators import cells, decode, monitors, series, vintage
 from wattframe.sources import history as hist
 from wattframe.sources import landing
 from wattframe.sources.tables import Tables
@@ -60,6 +60,22 @@ def nearest_cell_per_site(spark: SparkSession, root: str) -> DataFrame:
     return cells.nearest_cell_per_site(Tables(spark, root).weather_grid)
 
 
+def site_cell_terrain(spark: SparkSession, root: str) -> DataFrame:
+    """Land share and height of each site's cell, and its best cell by terrain."""
+    t = Tables(spark, root)
+    return cells.site_cell_terrain(t.weather_grid, t.weather_sites, t.cell_terrain)
+
+
+def weather_lead_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far longer-lead forecasts lie from the day-ahead one, per site."""
+    return monitors.weather_lead_drift(Tables(spark, root).weather_grid)
+
+
+def load_spike_screen(spark: SparkSession, root: str) -> DataFrame:
+    """Implausible actual load readings with the reason."""
+    return monitors.load_spike_screen(energy_series_assembly(spark, root), Tables(spark, root).load_zones)
+
+
 def weather_grid_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per-site checks of the decoded forecast files."""
     return decode.weather_grid_quality(Tables(spark, root).weather_grid)

@@ -46,6 +46,9 @@ SCHEMAS = {
         "forecast_mw DOUBLE, base_value DOUBLE"),
     "forecast_shap": (
         "forecast_id BIGINT, feature STRING, shap_value DOUBLE"),
+    "cell_terrain": (
+        "latitude DOUBLE, longitude DOUBLE, elevation_m DOUBLE, "
+        "land_share DOUBLE"),
 }
 
 
