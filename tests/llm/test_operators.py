@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wattframe.llm import (chat, components, decontaminate, language, licenses, lines, mixing, nearest, quality,
                            simhash, templates, toxicity)
+from wattframe.llm.words import PIECE, word_hashes
 
 DOC = "doc_id long, text string, source string"
 
@@ -107,12 +108,42 @@ def test_language_scores_match_brute_force_and_sum_to_one(spark):
             own = [*t.split(), None]
             assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(w in seen for w in own), total)
             assert row.base_score == pytest.approx(sum(np.log10((seen.get(w, 0) + 1) / (total + len(seen) + 1)) for w in own))
-            assert row.score < 0
+            by_tree = 10 ** tree.token_scores(t)
+            assert row.score == pytest.approx(sum(
+                np.log10(0.2 * seen.get(w, 0) / total + 0.8 * p) for w, p in zip(own, by_tree)), rel=1e-5)
     unseen = (tree.classes == 0).sum()
     sums = (10 ** tree.log10[1:-1].astype(float)) @ np.array([unseen, *[1] * (tree.log10.shape[1] - 1)])
     assert np.allclose(sums, 1, atol=1e-4)
 
 
+def test_suffix_tree_scores_match_a_walk_over_the_text(spark):
+    texts = [words(i % 7, 60) for i in range(40)]
+    tree = language.grow_tree(language.count_corpus(documents(spark, [*enumerate(texts)])))
+    assert len(tree.log10) > 50
+    text = "Strange\t" + texts[3]
+    data = "".join(w + " " for w in text.lower().split()) + "\n"
+    want, total = [], 0.0
+    for i, symbol in enumerate(data):
+        state = 1
+        for before in reversed(("\n" * language.DEPTH + data)[i:i + language.DEPTH]):
+            following = tree.children[state, tree.classes[ord(before)]]
+            if not following:
+                break
+            state = following
+        total += tree.log10[state, tree.classes[ord(symbol)]]
+        if symbol in " \n":
+            want.append(total)
+            total = 0.0
+    assert np.allclose(tree.token_scores(text), want)
+
+
+def test_a_word_longer_than_a_piece_is_one_word():
+    long = "ab" * PIECE
+    for text, n in [(long, 1), (f"x {long} y", 3), (long[:PIECE] + " y", 2), (long[:PIECE + 1], 1)]:
+        assert len(word_hashes(text)) == n
+    assert word_hashes(f"x {long}")[1] == word_hashes(long)[0] != word_hashes(long[1:])[0]
+
+
 def test_nearest_vectors_reach_brute_force(spark):
     rng = np.random.default_rng(0)
     x = rng.standard_normal((600, 16))

@@ -6,8 +6,11 @@ one, so frequent letter sequences get long contexts and others short ones.  Each
 prediction is smoothed with that of the shorter context.  Texts are scored with
 the longest kept context at every position.
 
-All contexts and words are counted over the whole training text in Spark.  The
-tree itself has a fixed greatest size, whatever the amount of text.
+The tree knows the frequent contexts.  What is rarer is learnt as whole words:
+a word's probability is a weighted mean of what the tree gives its bytes and of
+the word's share of the training text.  The counts of all words stay a distributed
+table that grows with the text, while the tree, which every task needs, holds
+only contexts above a given share of all positions, and so has a greatest size.
 """
 
 from __future__ import annotations
@@ -24,14 +27,15 @@ from wattframe.session import reliable_checkpoint
 
 DEPTH = 5
 _END = 10  # a line feed cannot be part of a word
+_SPACE = 32
 _WORD, _GRAM = 0, 1
 _FLUSH = 2_000_000
 
 
 def symbols(text: str | None) -> np.ndarray:
-    """The text's bytes with A-Z as a-z and one space between words, then the end symbol."""
+    """The text's bytes with A-Z as a-z and one space after each word, then the end symbol."""
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    return np.frombuffer(b" ".join(words) + b"\n", np.uint8)
+    return np.frombuffer(b" ".join([*words, b"\n"]), np.uint8)
 
 
 def grams(text: str | None) -> np.ndarray:
@@ -100,10 +104,11 @@ class SuffixTree:
     def __init__(self, classes: np.ndarray, children: np.ndarray, log10: np.ndarray):
         self.classes, self.children, self.log10 = classes, children, log10
 
-    def score(self, text: str | None) -> float:
-        """log10 probability of the text's words in their order, and of its end."""
-        total, width = 0.0, self.log10.shape[1]
-        own = self.classes[np.concatenate([np.full(DEPTH, _END, np.uint8), symbols(text)])]
+    def token_scores(self, text: str | None) -> np.ndarray:
+        """log10 probability of each of the text's words after what precedes it, and of the end."""
+        width, data = self.log10.shape[1], symbols(text)
+        own = self.classes[np.concatenate([np.full(DEPTH, _END, np.uint8), data])]
+        logs = np.empty(len(data))
         for at in range(DEPTH, len(own), 1 << 16):
             now = own[at:at + (1 << 16)]
             state = np.ones(len(now), np.int32)
@@ -111,11 +116,11 @@ class SuffixTree:
             for k in range(1, DEPTH + 1):
                 state = self.children.ravel()[state * width + own[at - k:at - k + len(now)]]
                 longest = np.maximum(longest, state)  # deeper states have larger numbers
-            total += float(self.log10.ravel()[longest * width + now].sum(dtype=np.float64))
-        return total
+            logs[at - DEPTH:at - DEPTH + len(now)] = self.log10.ravel()[longest * width + now]
+        return np.add.reduceat(logs, np.append(0, np.flatnonzero(data == _SPACE) + 1))
 
 
-def _levels(contexts: DataFrame, gain: float, most: int) -> pd.DataFrame:
+def _levels(contexts: DataFrame, gain: float, least_share: float) -> pd.DataFrame:
     """The kept contexts of each length with the counts of what follows."""
     def follow(frame: DataFrame, depth: int) -> DataFrame:
         mask = (1 << 8 * (depth + 1)) - 1
@@ -132,6 +137,7 @@ def _levels(contexts: DataFrame, gain: float, most: int) -> pd.DataFrame:
 
     kept = reliable_checkpoint(nodes(0))
     found = [kept.toPandas().assign(depth=0)]
+    least = least_share * float(found[0]["total"].sum())
     for depth in range(1, DEPTH + 1):
         above = kept.select(F.col("context").alias("shorter"), F.col("total").alias("total_above"), F.col("next").alias("next_above"))
         mask = (1 << 8 * (depth - 1)) - 1
@@ -139,20 +145,20 @@ def _levels(contexts: DataFrame, gain: float, most: int) -> pd.DataFrame:
         # How many bits of surprise the longer context saves over all its uses.
         saved = F.aggregate(F.map_entries("next"), F.lit(0.0), lambda s, e: s + e["value"] * F.log2(
             e["value"] / F.col("total") * F.col("total_above") / F.element_at("next_above", e["key"])))
-        kept = reliable_checkpoint(joined.withColumn("saved", saved).where(F.col("saved") > gain)
-                                   .orderBy(F.desc("saved"), "context").limit(most).select("context", "total", "next"))
+        kept = reliable_checkpoint(joined.where((F.col("total") >= least) & (saved > gain)).select("context", "total", "next"))
         found.append(kept.toPandas().assign(depth=depth))
     return pd.concat(found, ignore_index=True)
 
 
-def grow_tree(counts: DataFrame, *, gain: float = 20.0, most: int = 20_000, smoothing: float = 5.0) -> SuffixTree:
+def grow_tree(counts: DataFrame, *, gain: float = 20.0, least_share: float = 1e-5, smoothing: float = 5.0) -> SuffixTree:
     """Build the tree from ``count_corpus``.
 
-    A context is kept if it saves more than ``gain`` bits over the training text,
-    and at most ``most`` of each length, those that save the most.  ``smoothing``
-    is the weight of the shorter context's prediction, in symbols.
+    A context is kept if it stands before at least the share ``least_share`` of all
+    symbols, which at most ``1 / least_share`` contexts of a length can do, and saves
+    more than ``gain`` bits over the training text.  ``smoothing`` is the weight of
+    the shorter context's prediction, in symbols.
     """
-    kept = _levels(counts.where(F.col("kind") == _GRAM).select("key", "n"), gain, most)
+    kept = _levels(counts.where(F.col("kind") == _GRAM).select("key", "n"), gain, least_share)
     seen = sorted({b for following in kept["next"] for b in following})
     # Bytes that never occurred share class 0.
     classes = np.zeros(256, np.int32)
@@ -179,9 +185,11 @@ def grow_tree(counts: DataFrame, *, gain: float = 20.0, most: int = 20_000, smoo
 
 
 def score_texts(docs: DataFrame, counts: DataFrame, tree: SuffixTree, keys: list[str], text: str = "text", *,
-                frequent: float = 1e-5) -> DataFrame:
+                frequent: float = 1e-5, word_weight: float = 0.2) -> DataFrame:
     """``keys``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` of each text.
 
+    ``score`` is the log10 probability of the text, each word's being its share of
+    the training words, weighted ``word_weight``, and for the rest the tree's prediction.
     ``base_score`` is the log10 probability under add-one smoothed word counts.
     Words with at least the share ``frequent`` of all tokens, of which there are at
     most ``1 / frequent``, are looked up in place; the others are joined to their
@@ -194,6 +202,8 @@ def score_texts(docs: DataFrame, counts: DataFrame, tree: SuffixTree, keys: list
     shared = spark.sparkContext.broadcast(
         (common["key"].to_numpy(np.int64), common["n"].to_numpy(np.int64), tree.classes, tree.children, tree.log10))
 
+    tree_weight = float(np.log10(1 - word_weight))
+
     def split(found: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = np.searchsorted(known, found)
         at[at == len(known)] = 0
@@ -202,38 +212,41 @@ def score_texts(docs: DataFrame, counts: DataFrame, tree: SuffixTree, keys: list
     def direct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, n, *parts = shared.value
         own = SuffixTree(*parts)
-        logs = np.log10(n + 1.0)
+        logs, shares = np.log10(n + 1.0), word_weight * n / max(total, 1)
         for batch in batches:
             rows = []
             for t in batch.pop("text"):
                 found = tokens(t)
                 at, hit = split(found, known)
-                rows.append((len(found), int(hit.sum()), float(logs[at[hit]].sum()), own.score(t)))
-            yield batch.assign(**dict(zip(("n_tokens", "near_known", "near", "score"),
+                by_tree = own.token_scores(t) + tree_weight
+                by_both = np.log10(shares[at[hit]] + 10 ** by_tree[hit])
+                rows.append((len(found), int(hit.sum()), float(logs[at[hit]].sum()),
+                             float(by_tree[~hit].sum() + by_both.sum())))
+            yield batch.assign(**dict(zip(("n_tokens", "near_known", "near", "near_score"),
                                           zip(*rows) if rows else ([],) * 4)))
 
     def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = shared.value[0]
+        known, _, *parts = shared.value
+        own = SuffixTree(*parts)
         for batch in batches:
-            keys_, found, times = [], [], []
             for key, t in zip(batch["row_key"], batch["text"]):
-                word, n = np.unique(tokens(t), return_counts=True)
+                word = tokens(t)
                 new = ~split(word, known)[1]
-                keys_.append(np.full(int(new.sum()), key))
-                found.append(word[new])
-                times.append(n[new])
-            if keys_:
-                yield pd.DataFrame({"row_key": np.concatenate(keys_), "word": np.concatenate(found),
-                                    "times": np.concatenate(times).astype(np.int32)})
+                if new.any():
+                    yield pd.DataFrame({"row_key": key, "word": word[new],
+                                        "by_tree": (own.token_scores(t)[new] + tree_weight).astype(np.float32)})
 
     rows = docs.select(*keys, F.xxhash64(*keys, text).alias("row_key"), F.col(text).alias("text"))
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.drop("text").schema)
-    scored = rows.mapInPandas(direct, f"{types}, n_tokens long, near_known long, near double, score double")
+    scored = rows.mapInPandas(direct, f"{types}, n_tokens long, near_known long, near double, near_score double")
     scored = reliable_checkpoint(scored)
-    far = (rows.select("row_key", "text").mapInPandas(rare, "row_key long, word long, times int")
+    # What a word's share adds to the tree's prediction, without leaving the logarithms.
+    ahead = F.log10(F.col("n") * word_weight / max(total, 1)) - F.col("by_tree")
+    added = F.greatest(ahead, F.lit(0.0)) + F.log10(1 + F.pow(F.lit(10.0), -F.abs(ahead)))
+    far = (rows.select("row_key", "text").mapInPandas(rare, "row_key long, word long, by_tree float")
            .join(words, F.col("word") == F.col("key"))
            .groupBy(F.col("row_key").alias("far_key")).agg(
-               F.sum("times").alias("far_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1.0)).alias("far")))
+               F.count("*").alias("far_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("far"), F.sum(added).alias("far_score")))
     # Rows that are equal in keys and text share a row key and have been summed together.
     alike = scored.groupBy(F.col("row_key").alias("alike_key")).agg(F.count("*").alias("alike"))
     return (scored.join(alike, F.col("row_key") == F.col("alike_key"))
@@ -243,4 +256,4 @@ def score_texts(docs: DataFrame, counts: DataFrame, tree: SuffixTree, keys: list
                     F.lit(total).cast("long").alias("train_tokens"),
                     (F.col("near") + F.coalesce(F.col("far") / F.col("alike"), F.lit(0.0))
                      - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"),
-                    "score"))
+                    (F.col("near_score") + F.coalesce(F.col("far_score") / F.col("alike"), F.lit(0.0))).alias("score")))

@@ -13,7 +13,7 @@ import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so that its powers have inverses modulo 2**64
 #: Longest stretch hashed at once.  A longer text is cut at a separator; only a
-#: single word longer than this is cut inside.
+#: single word longer than this is cut inside, and its parts are hashed as one.
 PIECE = 1 << 18
 _POWERS = np.cumprod(np.full(PIECE, _BASE, np.uint64))
 _INVERSES = np.cumprod(np.full(PIECE, pow(_BASE, -1, 1 << 64), np.uint64))
@@ -67,10 +67,16 @@ def scramble(hashes: np.ndarray) -> np.ndarray:
 def word_hashes(text: str | None, values: np.ndarray = SPACED) -> np.ndarray:
     """One 64-bit hash for each word of the text, in order; none for null."""
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
-    out = []
+    out: list[np.ndarray] = []
+    carried = 0  # length so far of a word that fills whole pieces
     for _, own in pieces(data, values):
         starts = word_starts(own)
         if len(starts):
-            sums = np.add.reduceat(own * _POWERS[:len(own)], starts)
-            out.append(scramble(sums * _INVERSES[starts]))
-    return np.concatenate(out) if out else np.empty(0, np.uint64)
+            sums = np.add.reduceat(own * _POWERS[:len(own)], starts) * _INVERSES[starts]
+            if carried and own[0]:
+                out[-1][-1:] += sums[:1] * np.uint64(pow(_BASE, carried, 1 << 64))
+                sums = sums[1:]
+            if len(sums):
+                out.append(sums)
+        carried = carried + len(own) if own.all() else 0
+    return scramble(np.concatenate(out)) if out else np.empty(0, np.uint64)
