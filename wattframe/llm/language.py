@@ -229,12 +229,15 @@ def score_texts(docs: DataFrame, counts: DataFrame, tree: SuffixTree, keys: list
         known, _, *parts = shared.value
         own = SuffixTree(*parts)
         for batch in batches:
-            for key, t in zip(batch["row_key"], batch["text"]):
+            found, by_tree = [], []
+            for t in batch["text"]:
                 word = tokens(t)
                 new = ~split(word, known)[1]
-                if new.any():
-                    yield pd.DataFrame({"row_key": key, "word": word[new],
-                                        "by_tree": (own.token_scores(t)[new] + tree_weight).astype(np.float32)})
+                found.append(word[new])
+                by_tree.append((own.token_scores(t)[new] if new.any() else np.empty(0)).astype(np.float32))
+            if found:
+                yield pd.DataFrame({"row_key": np.repeat(batch["row_key"].to_numpy(), [len(f) for f in found]),
+                                    "word": np.concatenate(found), "by_tree": np.concatenate(by_tree) + np.float32(tree_weight)})
 
     rows = docs.select(*keys, F.xxhash64(*keys, text).alias("row_key"), F.col(text).alias("text"))
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.drop("text").schema)
