@@ -178,3 +178,12 @@ def test_spearman_matches_brute_force(spark):
     assert pd.isna(got["weekday"])
     tiny = selection.spearman_ranking(rows(spark, [], df.schema)).count()
     assert tiny == 0
+
+
+def test_calendar_covers_later_years_with_holidays(spark):
+    listed = spark.createDataFrame(
+        [("AT", dt.date(2027, 1, 6), "Epiphany", "national"), ("AT", None, None, None)],
+        "country_code string, holiday_date date, name string, scope string")
+    codes = holidays.covering_calendar(listed).toPandas().set_index("day")["holiday"]
+    assert codes[dt.date(2027, 1, 6)] == 1 and codes[dt.date(2027, 1, 7)] == 0
+    assert (min(codes.index), max(codes.index)) == (dt.date(2021, 1, 1), dt.date(2027, 12, 31))

@@ -44,3 +44,11 @@ def holiday_calendar(holidays: DataFrame, start: dt.date = CALENDAR_START,
                       F.lit(1)).otherwise(code)
     return flagged.select("country_code", "day", code.cast("int").alias("holiday"),
                           "holiday_prev", "holiday_next")
+
+
+def covering_calendar(holidays: DataFrame) -> DataFrame:
+    """The calendar over its standard range and every further year with listed holidays."""
+    first, last = holidays.agg(F.min(F.year("holiday_date")), F.max(F.year("holiday_date"))).first()
+    return holiday_calendar(holidays,
+                            min(CALENDAR_START, dt.date(first or CALENDAR_START.year, 1, 1)),
+                            max(CALENDAR_END, dt.date(last or CALENDAR_END.year, 12, 31)))

@@ -100,7 +100,7 @@ def _build_feature_table(spark: SparkSession, root: str,
         model_input = model_input_build(spark, root)
     filled_load = reliable_checkpoint(interpolate_load_cubic(spark, root))
     return reliable_checkpoint(features.feature_table(
-        model_input, t.load_zones, holiday_calendar(spark, root), filled_load))
+        model_input, t.load_zones, holidays.covering_calendar(t.public_holidays), filled_load))
 
 
 def feature_table_build(spark: SparkSession, root: str) -> DataFrame:
@@ -112,7 +112,7 @@ def calendar_holiday_features(spark: SparkSession, root: str) -> DataFrame:
     """Wall-clock calendar parts and holiday codes per feature row."""
     t = Tables(spark, root)
     rows = features.feature_rows(model_input_build(spark, root))
-    return features.with_calendar(rows, t.load_zones, holiday_calendar(spark, root)).select(
+    return features.with_calendar(rows, t.load_zones, holidays.covering_calendar(t.public_holidays)).select(
         "zone_code", "ts", "slot_local", *features.CALENDAR_COLUMNS)
 
 
@@ -120,7 +120,7 @@ def load_lag_features(spark: SparkSession, root: str) -> DataFrame:
     """Load 3, 7, 364 and 365 days earlier on the wall clock per feature row."""
     t = Tables(spark, root)
     rows = features.with_calendar(features.feature_rows(model_input_build(spark, root)),
-                                  t.load_zones, holiday_calendar(spark, root))
+                                  t.load_zones, holidays.covering_calendar(t.public_holidays))
     source = features.lag_source(interpolate_load_cubic(spark, root), t.load_zones)
     return features.with_lags(rows, source).select("zone_code", "ts",
                                                    *features.LAG_COLUMNS)
