@@ -176,6 +176,21 @@ def test_leaks_are_found_also_with_changed_words(spark):
     assert decontaminate.leaked_items(docs.limit(0), benchmark, ["doc_id"]).count() == 0
 
 
+def test_leaks_are_found_with_many_words_replaced_by_rare_ones(spark):
+    rng = random.Random(11)
+    common = words(1, 400).split()
+    items = [(i, " ".join(rng.choices(common, k=40))) for i in range(80)]
+    rows = [(1000 + i, " ".join(rng.choices(common, k=200))) for i in range(300)]
+    for i, item in items:  # ten to forty percent of the words, but not all of the last quarter
+        own = item.split()
+        for k in rng.sample(range(34), 4 * (i % 4 + 1)):
+            own[k] = f"rare{i}x{k}"
+        rows.append((i, " ".join([*rng.choices(common, k=60), *own, *rng.choices(common, k=60)])))
+    got = decontaminate.leaked_items(documents(spark, rows), spark.createDataFrame(items, "item_id long, text string"), ["doc_id"])
+    found = [r.item_id for r in got.collect() if r.doc_id == r.item_id]
+    assert [sum(i % 4 == k for i in found) >= least for k, least in enumerate((20, 20, 18, 14))] == [True] * 4
+
+
 def brute_fingerprint(text):
     own = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     parts = [b" ".join(own[i:i + 3]) for i in range(max(1, len(own) - 2))] if own else []

@@ -1,9 +1,8 @@
 """Benchmark items that occur in documents, also with some words changed.
 
 Words are hashed into terms.  A randomised singular value decomposition of the
-collection's TF-IDF passages gives a small latent space.  Stretches of documents
-that consist largely of benchmark terms are projected into it and matched to items
-by cosine.  A match counts if the item's words occur there in their order (longest
+collection's TF-IDF passages gives a small latent space.  Stretches of all
+documents are projected into it and matched to items by cosine.  A match counts if the item's words occur there in their order (longest
 common subsequence), the last part of the item, which holds the answer, included.
 """
 
@@ -23,6 +22,10 @@ TERMS = 1 << 16
 #: Terms share places in the latent space, which keeps its tables small.
 PLACES = 1 << 14
 PASSAGE = 32
+#: Words of the texts that are compared at a time.
+BLOCK = 1 << 14
+#: Terms share cells when the words of an item are looked for, in whatever order.
+CELLS = 1 << 10
 
 
 def terms(text: str | None) -> np.ndarray:
@@ -61,8 +64,8 @@ def _per_task(batches: DataFrame, shape: tuple[int, ...], measure) -> np.ndarray
     return _gathered(batches.select("terms").mapInPandas(total, "id long, part binary"), shape)
 
 
-def latent_space(docs: DataFrame, rank: int = 32, extra: int = 8, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """(rarity of each term, position of each place in the latent space), from all passages.
+def latent_space(docs: DataFrame, rank: int = 32, extra: int = 8, seed: int = 0) -> np.ndarray:
+    """Position of each place in the latent space, from all passages.
 
     ``docs`` has a column ``terms``.  The passages' matrix A is never built: random
     directions go through it and back, and the decomposition of the outcome, a
@@ -77,7 +80,6 @@ def latent_space(docs: DataFrame, rank: int = 32, extra: int = 8, seed: int = 0)
         return out
 
     found = _per_task(docs, (TERMS + 1,), frequencies)
-    rarity = np.log((found[TERMS] + 2) / (found[:TERMS] + 1)).astype(np.float32)
     shared_by = np.minimum(found[:TERMS].reshape(-1, PLACES).sum(axis=0), found[TERMS])
     weight = np.sqrt(np.log((found[TERMS] + 2) / (shared_by + 1))).astype(np.float32)
     width = rank + extra
@@ -97,7 +99,7 @@ def latent_space(docs: DataFrame, rank: int = 32, extra: int = 8, seed: int = 0)
 
     directions, strength, _ = np.linalg.svd(_per_task(docs, (PLACES, width), there_and_back), full_matrices=False)
     scale = np.sqrt(np.maximum(strength[:rank], 1e-6 * max(strength[0], 1e-30)))
-    return rarity, (directions[:, :rank] / scale * weight[:, None]).astype(np.float32)
+    return (directions[:, :rank] / scale * weight[:, None]).astype(np.float32)
 
 
 def in_order(item: np.ndarray, text: np.ndarray) -> int:
@@ -116,20 +118,26 @@ def in_order(item: np.ndarray, text: np.ndarray) -> int:
 class Items:
     """Benchmark items grouped by length, ready to be compared with stretches of documents."""
 
-    def __init__(self, ids: list[int], texts: list[np.ndarray], rarity: np.ndarray, space: np.ndarray,
+    def __init__(self, ids: list[int], texts: list[np.ndarray], space: np.ndarray,
                  cosine: float, overlap: float, answer: float):
-        self.ids, self.texts, self.weight, self.space = ids, texts, rarity ** 2, space
+        self.ids, self.texts, self.space = ids, texts, space
         self.words = [set(t.tolist()) for t in texts]
         self.cosine, self.overlap, self.answer = cosine, overlap, answer
-        self.own = np.zeros(TERMS, np.float32)
         self.groups: dict[int, list[int]] = {}
         for k, t in enumerate(texts):
             if len(t):
-                self.own[t] = self.weight[t]
                 size = int(round(1.25 ** round(np.log(len(t)) / np.log(1.25))))
                 self.groups.setdefault(max(1, size), []).append(k)
         self.places = {size: self._unit(np.array([space[texts[k] % PLACES].sum(axis=0) for k in own]))
                        for size, own in self.groups.items()}
+        self.cells = {size: self._cells([self.words[k] for k in own]) for size, own in self.groups.items()}
+
+    def _cells(self, words: list[set[int]]) -> tuple[np.ndarray, np.ndarray]:
+        """The cells of each item's words, filled up with an empty one, and how many must occur."""
+        cells = np.full((len(words), max(map(len, words))), CELLS)
+        for row, own in zip(cells, words):
+            row[:len(own)] = [w % CELLS for w in own]
+        return cells, self.overlap * np.array([len(own) for own in words])
 
     @staticmethod
     def _unit(rows: np.ndarray) -> np.ndarray:
@@ -142,43 +150,60 @@ class Items:
         begins = np.concatenate([[0], np.cumsum(lengths)])
         at = np.arange(len(every)) - np.repeat(begins[:-1], lengths)
         ends = np.repeat(begins[1:], lengths)
-        known = np.concatenate([[0], np.cumsum(self.own[every], dtype=np.float64)])
-        whole = np.concatenate([[0], np.cumsum(self.weight[every], dtype=np.float64)])
         best: dict[tuple[int, int], tuple] = {}
-        for size, own in self.groups.items():
-            start = np.flatnonzero(at % max(1, size // 6) == 0)
-            end = np.minimum(start + size, ends[start])
-            near = (known[end] - known[start] >= self.overlap * (whole[end] - whole[start])) & (end - start >= self.overlap * size)
-            start, end = start[near], end[near]
-            for k in range(0, len(start), 4096):
-                a, b = start[k:k + 4096], end[k:k + 4096]
-                cells = np.concatenate([every[x:y] for x, y in zip(a, b)])
-                rows = np.add.reduceat(self.space[cells % PLACES], np.concatenate([[0], np.cumsum(b - a)[:-1]]), axis=0)
+        reach = max(self.groups, default=0)
+        for first in range(0, len(every), BLOCK):
+            # Any stretch is the difference of two running sums.
+            sums = np.zeros((min(BLOCK + reach, len(every) - first) + 1, self.space.shape[1]))
+            np.cumsum(self.space[every[first:first + BLOCK + reach] % PLACES], axis=0, out=sums[1:])
+            for size, own in self.groups.items():
+                start = first + np.flatnonzero(at[first:first + BLOCK] % max(1, size // 6) == 0)
+                end = np.minimum(start + size, ends[start])
+                rows = (sums[end - first] - sums[start - first]).astype(np.float32)
                 likeness = self._unit(rows) @ self.places[size].T
-                for i, j in zip(*np.nonzero(likeness >= self.cosine)):
-                    text = int(np.searchsorted(begins, a[i], side="right") - 1)
-                    self._check(best, every, begins, text, own[j], int(a[i]), int(b[i]), float(likeness[i, j]))
+                spare = (end - start) // 4 + 1
+                a, b = np.maximum(start - at[start], start - spare), np.minimum(ends[start], end + spare)
+                for i, j in self._sharing_words(every, a, b, size, *np.nonzero(likeness >= self.cosine)):
+                    text = int(np.searchsorted(begins, start[i], side="right") - 1)
+                    self._check(best, every[a[i]:b[i]], text, own[j], int(a[i] - begins[text]), float(likeness[i, j]))
         return [(*key, *value) for key, value in best.items()]
 
-    def _check(self, best: dict, every: np.ndarray, begins: np.ndarray, text: int, item: int,
-               start: int, end: int, cosine: float) -> None:
-        wanted, spare = self.texts[item], (end - start) // 4 + 1
-        a, b = max(int(begins[text]), start - spare), min(int(begins[text + 1]), end + spare)
-        around = every[a:b]
+    def _sharing_words(self, every: np.ndarray, a: np.ndarray, b: np.ndarray, size: int,
+                       stretch: np.ndarray, item: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The pairs of stretch and item in which enough of the item's words may occur.
+
+        Words that share a cell count as equal, so no pair is lost that has enough of them.
+        """
+        cells, needed = self.cells[size]
+        for k in range(0, len(stretch), 4096):
+            i, j = stretch[k:k + 4096], item[k:k + 4096]
+            # The stretches are in order, so equal ones stand side by side.
+            row = np.concatenate([[0], np.cumsum(i[1:] != i[:-1])])
+            rows = i[np.flatnonzero(np.diff(row, prepend=-1))]
+            seen = np.zeros(len(rows) * (CELLS + 1), bool)
+            lengths = b[rows] - a[rows]
+            ends = np.cumsum(lengths)
+            words = every[np.arange(ends[-1]) + np.repeat(a[rows] - ends + lengths, lengths)] % CELLS
+            seen[words + np.repeat(np.arange(len(rows)) * (CELLS + 1), lengths)] = True
+            enough = seen.take(cells[j] + (row * (CELLS + 1))[:, None]).sum(axis=1, dtype=np.int16) >= needed[j]
+            yield from zip(i[enough].tolist(), j[enough].tolist())
+
+    def _check(self, best: dict, around: np.ndarray, text: int, item: int, first: int, cosine: float) -> None:
+        wanted = self.texts[item]
         if len(self.words[item].intersection(around.tolist())) < self.overlap * len(self.words[item]):
             return  # too few of the words occur, in whatever order
         share = in_order(wanted, around) / len(wanted)
         last = wanted[-max(1, len(wanted) // 4):]
         if share < self.overlap or in_order(last, around) < self.answer * len(last):
             return
-        found = (cosine, share, in_order(last, around) / len(last), a - int(begins[text]), b - a)
+        found = (cosine, share, in_order(last, around) / len(last), first, len(around))
         old = best.get((text, self.ids[item]))
         if old is None or (found[1], found[0], -found[3]) > (old[1], old[0], -old[3]):
             best[text, self.ids[item]] = found
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, keys: list[str], text: str = "text", *,
-                 item_id: str = "item_id", item_text: str = "text", cosine: float = 0.75, overlap: float = 0.6,
+                 item_id: str = "item_id", item_text: str = "text", cosine: float = 0.6, overlap: float = 0.6,
                  answer: float = 0.5, block: int = 20_000) -> DataFrame:
     """One row for each document and benchmark item found in it.
 
@@ -194,7 +219,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, keys: list[str], text: s
             yield pd.Series([terms(t).tobytes() for t in batch])
 
     rows = reliable_checkpoint(docs.select(*keys, F.xxhash64(*keys, text).alias("row_key"), packed(F.col(text)).alias("terms")))
-    rarity, space = latent_space(rows)
+    space = latent_space(rows)
     items = benchmark.select(F.col(item_id).alias("id"), F.col(item_text).alias("item")).where("id is not null and item is not null")
     blocks = -(-items.count() // block) or 1
     kept = rows.drop("terms").schema
@@ -203,7 +228,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, keys: list[str], text: s
     for k in range(blocks):
         some = items.where(F.pmod(F.xxhash64("id", "item"), F.lit(blocks)) == k).orderBy("id", "item").toPandas()
         shared = docs.sparkSession.sparkContext.broadcast(
-            Items([int(i) for i in some["id"]], [terms(t) for t in some["item"]], rarity, space, cosine, overlap, answer))
+            Items([int(i) for i in some["id"]], [terms(t) for t in some["item"]], space, cosine, overlap, answer))
 
         def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             for frame in batches:
