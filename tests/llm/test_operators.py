@@ -191,6 +191,13 @@ def test_leaks_are_found_with_many_words_replaced_by_rare_ones(spark):
     assert [sum(i % 4 == k for i in found) >= least for k, least in enumerate((20, 20, 18, 14))] == [True] * 4
 
 
+def test_leaks_are_found_among_short_texts_only(spark):
+    items = [(i, words(7000 + i, 20)) for i in range(20)]
+    rows = [(100 + i, words(i, 25)) for i in range(200)] + items
+    got = decontaminate.leaked_items(documents(spark, rows), spark.createDataFrame(items, "item_id long, text string"), ["doc_id"])
+    assert sorted((r.doc_id, r.item_id) for r in got.collect()) == [(i, i) for i in range(20)]
+
+
 def brute_fingerprint(text):
     own = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     parts = [b" ".join(own[i:i + 3]) for i in range(max(1, len(own) - 2))] if own else []

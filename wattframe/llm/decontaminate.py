@@ -84,18 +84,21 @@ def latent_space(docs: DataFrame, rank: int = 32, extra: int = 8, seed: int = 0)
     weight = np.sqrt(np.log((found[TERMS] + 2) / (shared_by + 1))).astype(np.float32)
     width = rank + extra
     start = np.random.default_rng(seed).standard_normal((PLACES, width)).astype(np.float32) * weight[:, None]
+    start = np.concatenate([start, np.zeros((1, width), np.float32)])
     shared = docs.sparkSession.sparkContext.broadcast((weight, start))
 
     def there_and_back(texts: list[np.ndarray]) -> np.ndarray:
         weight, start = shared.value
-        out = np.zeros((PLACES, width))
-        every = np.concatenate([t[:len(t) // PASSAGE * PASSAGE] for t in texts] or [np.empty(0, np.uint16)])
+        out = np.zeros((PLACES + 1, width))
+        # The last passage of a text is filled up with a place of its own, which counts nothing.
+        own = [np.pad(t % PLACES, (0, -len(t) % PASSAGE), constant_values=PLACES) for t in texts]
+        every = np.concatenate(own or [np.empty(0, np.uint16)])
         for at in range(0, len(every), PASSAGE << 12):
-            part = every[at:at + (PASSAGE << 12)] % PLACES
+            part = every[at:at + (PASSAGE << 12)]
             passages = start[part].reshape(-1, PASSAGE, width).sum(axis=1)
             for k in range(width):
-                out[:, k] += np.bincount(part, weights=np.repeat(passages[:, k], PASSAGE), minlength=PLACES)
-        return out * weight[:, None]
+                out[:, k] += np.bincount(part, weights=np.repeat(passages[:, k], PASSAGE), minlength=PLACES + 1)
+        return out[:PLACES] * weight[:, None]
 
     directions, strength, _ = np.linalg.svd(_per_task(docs, (PLACES, width), there_and_back), full_matrices=False)
     scale = np.sqrt(np.maximum(strength[:rank], 1e-6 * max(strength[0], 1e-30)))
