@@ -54,6 +54,17 @@ def test_toxicity_finds_held_out_insults(spark):
     assert toxicity.fit(spark.createDataFrame([("a", 0)], "text string, label int")).score("a") < 0.01
 
 
+def test_toxicity_finds_insults_that_are_rare_one_by_one():
+    rng = random.Random(2)
+    insults = ["".join(rng.choice("kqvwxz") + rng.choice("aeiou") for _ in range(4)) for _ in range(100)]  # invented
+
+    def text(i, toxic):
+        return " ".join([words(i, 30), *(rng.sample(insults, 2) if toxic else []), words(i + 50_000, 30)])
+    model = toxicity.train([text(i, i // 3 % 2) for i in range(1600)], [i // 3 % 2 for i in range(1600)])
+    hits = [(model.score(text(i, i % 2)) >= 0.5) == bool(i % 2) for i in range(9000, 9200)]
+    assert np.mean(hits) > 0.9
+
+
 def test_license_places_match_brute_force(spark):
     phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
     rng = random.Random(3)

@@ -114,7 +114,8 @@ def _toxic_dictionary(size: int, words: list[bytes]) -> bytes:
     return b"".join(reversed(chosen)) or b" "
 
 
-def _marked_words(toxic: list[bytes], ordinary: list[bytes], support: float, ratio: float) -> list[bytes]:
+def _marked_words(toxic: list[bytes], ordinary: list[bytes], support: float, enough: int,
+                  ratio: float) -> list[bytes]:
     """Words of the toxic texts with letters in a row that ordinary texts hardly ever have."""
     def grams(word: bytes) -> set[bytes]:
         return {word[i:i + _GRAM] for i in range(len(word) - _GRAM + 1)}
@@ -128,20 +129,21 @@ def _marked_words(toxic: list[bytes], ordinary: list[bytes], support: float, rat
     here, there = seen_in(toxic), seen_in(ordinary)
     scale = len(toxic) / max(1, len(ordinary))
     marks = {g for g, n in here.items()
-             if n >= max(2, support * len(toxic)) and n >= ratio * scale * there[g]}
+             if n >= max(2, min(enough, support * len(toxic))) and n >= ratio * scale * there[g]}
     words = [b" " + w + b" " for t in toxic for w in t.split()]
     return [w for w in words if not marks.isdisjoint(grams(w))]
 
 
 def train(texts: list[str], labels: list[int], *, width: int = 200, ordinary_size: int = 100_000,
-          toxic_size: int = 2_048, support: float = 0.03, ratio: float = 20.0,
+          toxic_size: int = 2_048, support: float = 0.03, enough: int = 6, ratio: float = 20.0,
           prior: float | None = None) -> ToxicityModel:
     """Train the dictionaries on two thirds of the texts and calibrate on the rest.
 
     ``prior`` is the share of toxic texts to expect; the curve's offset is
     moved to it if the given texts have another share.  ``support`` is the least
-    share of toxic texts in which a marking sequence of letters must occur, and
-    ``ratio`` how much more frequent it must be there than in ordinary texts.
+    share of toxic texts in which a marking sequence of letters must occur,
+    ``enough`` a number of them that suffices however many there are, and ``ratio``
+    how much more frequent it must be there than in ordinary texts.
     """
     data = [(t or "").encode("utf-8", "surrogatepass").lower() for t in texts]
     fold = np.arange(len(data)) % 3 == 2
@@ -149,7 +151,7 @@ def train(texts: list[str], labels: list[int], *, width: int = 200, ordinary_siz
     ordinary = [d for d, y, f in zip(data, labels, fold) if not y and not f]
     model = ToxicityModel(
         _ordinary_dictionary(ordinary_size, [w for d in ordinary for w in windows(d, 48)]),
-        _toxic_dictionary(toxic_size, _marked_words(toxic, ordinary, support, ratio)),
+        _toxic_dictionary(toxic_size, _marked_words(toxic, ordinary, support, enough, ratio)),
         width)
     held = [(model.savings(t), y) for t, y, f in zip(texts, labels, fold) if f]
     x, y = _bent(np.array([h[0] for h in held]).reshape(-1, 4)), np.array([h[1] for h in held], float)
