@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattframe.llm import decontaminate, language, licenses, lines, mixing, nearest, quality, simhash, toxicity
-from wattframe.session import configure, reliable_checkpoint, ship_package
+from wattframe.llm import decontaminate, language, licenses, lines, manifest, mixing, nearest, quality, search, simhash, tokens, toxicity
+from wattframe.session import configure, reliable_checkpoint, scratch_path, ship_package
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -88,3 +91,35 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     return nearest.nearest_vectors(read(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Proof of every document in the dataset's manifest, and whether it catches changed texts.
+
+    For the trial, the documents whose id has a checksum divisible by five are
+    presented with their capitals A-Z made small, all others as they are.
+    """
+    docs = read(spark, root, "documents")
+    before = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    digest = manifest.record_digest(*before, F.col("text"))
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    presented = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, manifest.record_digest(*before, small))
+    proofs = manifest.build(docs, digest, scratch_path(spark, "manifest"), "source", "doc_id", presented=presented).proofs()
+    return proofs.select(
+        "row.doc_id", "leaf", "subroot", "root", manifest.siblings_digest(F.col("steps")).alias("proof_sha256"),
+        manifest.folded_root(F.coalesce("row.presented", "leaf"), F.col("steps")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return search.best_documents(read(spark, root, "documents"), read(spark, root, "benchmark"), 50)
+
+
+def token_counts(spark: SparkSession, root: str, tokenizer: str | None = None, limit: int = 1024) -> DataFrame:
+    """Length of every document in bytes and tokens, and whether it exceeds a context of ``limit`` tokens."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = read(spark, root, "documents")
+    return docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                       tokens.token_count(docs, tokenizer).alias("n_tokens")).withColumn(
+        "over_limit", F.col("n_tokens") > limit)
