@@ -281,3 +281,21 @@ def test_templates_fold_constants_and_stay_in_their_sandbox():
     for bad in ("{% for x %}", "{{ f(1) }}", "{% if x %}", "{% import os %}", "{{ x | unknown }}"):
         with pytest.raises(templates.TemplateError):
             templates.compile_template(bad)
+
+
+def test_much_repeated_labelled_texts_spoil_no_classifier(spark):
+    calm, rude = words(1, 40), words(2, 40) + " blorgface zwickhead blorgface"  # invented insults
+    rows = [(i, calm if i % 3 else rude, int(i % 3 == 0)) for i in range(3000)]
+    rows += [(5000 + i, words(10 + i, 40) + (" blorgface zwickhead" if i % 2 else ""), i % 2) for i in range(60)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.fit(frame, key="doc_id", max_per_class=500)
+    assert model.score(rude) > 0.5 > model.score(calm)
+    shouting = frame.withColumn("text", F.when(F.col("label") == 1, F.upper("text")).otherwise(F.col("text")))
+    judge = quality.fit(shouting, key="doc_id", max_documents=1000)
+    assert judge.score(rude.upper()) > 0.5 > judge.score(calm)
+
+
+def test_two_labelled_texts_are_told_apart(spark):
+    rude = words(2, 40) + " blorgface zwickhead blorgface zwickhead"  # invented insults
+    model = toxicity.fit(spark.createDataFrame([(words(1, 40), 0), (rude, 1)], "text string, label int"))
+    assert model.score(rude) > model.score(words(1, 40))

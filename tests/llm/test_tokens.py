@@ -36,7 +36,7 @@ def test_pieces_have_as_many_tokens_as_the_whole(name):
     assert cut is not None
     given = [t or "" for t in texts()]
     assert any(len(list(tokens.pieces(t, cut, 50))) > 20 for t in given)
-    assert tokens.lengths(iter(given), encode, cut, group=300, piece=50).tolist() == [whole(path, t) for t in given]
+    assert tokens.lengths(iter(given), encode, cut, {}, group=300, piece=50).tolist() == [whole(path, t) for t in given]
 
 
 def test_counts_of_a_table(spark, tmp_path):

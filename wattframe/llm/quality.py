@@ -17,7 +17,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattframe.llm.samples import draw_labels
 from wattframe.llm.words import SPACED, pieces, word_hashes, word_starts
+from wattframe.session import ship_package
 
 _PAIR = np.uint64(0x9DDFEA08EB382D69)
 
@@ -104,21 +106,21 @@ class FollowTheLeader:
         self.n[index] = n + g * g
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "label", *,
+def fit(labelled: DataFrame, text: str = "text", label: str = "label", *, key: str | None = None,
         max_documents: int = 24_000, shards: int = 4, passes: int = 4, bits: int = 18,
         alpha: float = 1.0, beta: float = 1.0, l1: float = 0.1, l2: float = 0.0) -> QualityModel:
     """Learn from about ``max_documents`` labelled texts, or all if there are fewer.
 
-    The sample is the texts whose hash falls under a limit, so the same rows
-    give the same model.  Each shard learns on its own and the weights are
-    averaged.  Rows without a label are left out, null texts count as empty.
+    The sample is the rows whose ``key`` (the text, if not given) has a hash under a
+    limit, so the same rows give the same model.  Equal texts with equal labels count
+    once, however often they are repeated.  Each shard learns on its own and the weights
+    are averaged.  Rows without a label are left out, null texts count as empty.
     Without any label the model gives every text 0.5.
     """
-    rows = labelled.where(F.col(label).isNotNull()).select(
-        F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("double").alias("label"))
-    share = min(1.0, max_documents / max(1, rows.count()))
-    order = F.xxhash64("text", F.lit(7))
-    sample = (rows.where(F.abs(order.cast("double")) < share * float(1 << 63))
+    ship_package(labelled.sparkSession)
+    rows = labelled.where(F.col(label).isNotNull())
+    sample = (draw_labels(rows, key or text, label, max_documents)
+              .select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("double").alias("label")).distinct()
               .withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards))))
 
     def learn(frame: pd.DataFrame) -> pd.DataFrame:

@@ -8,7 +8,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattframe.llm import decontaminate, language, licenses, lines, manifest, mixing, nearest, quality, search, simhash, tokens, toxicity
+from wattframe.llm import decontaminate, language, licenses, lines, manifest, mixing, nearest, quality, samples, search, simhash, tokens, toxicity
 from wattframe.session import configure, reliable_checkpoint, scratch_path, ship_package
 
 
@@ -26,16 +26,35 @@ def held_out(doc_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))
 
 
-def labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """Texts with their label; where a document has several, the largest."""
-    marks = labels.groupBy(F.col("doc_id").alias("labelled_id")).agg(F.max(label).alias("label")).where("label is not null")
-    return docs.select("doc_id", "text").join(marks, F.col("doc_id") == F.col("labelled_id")).select("text", "label")
+def marks(labels: DataFrame, label: str) -> DataFrame:
+    """The label of each document that has one; where it has several, the largest."""
+    return labels.groupBy("doc_id").agg(F.max(label).alias("label")).where("label is not null")
+
+
+def with_texts(docs: DataFrame, marked: DataFrame) -> DataFrame:
+    """Texts of a bounded sample of labelled documents; the sample is sent to where the texts are."""
+    return docs.select("doc_id", "text").join(F.broadcast(marked), "doc_id")
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 2_000) -> toxicity.ToxicityModel:
+    """A model learnt from about ``per_class`` toxic and as many ordinary documents."""
+    known = marks(labels, "toxic")
+    sizes = samples.class_sizes(known, "label")
+    sample = samples.draw_labels(known, "doc_id", "label", per_class, each_class=True)
+    return toxicity.fit(with_texts(docs, sample), key="doc_id", prior=sizes.get(True, 0) / max(1, sum(sizes.values())),
+                        max_per_class=2 * per_class)
+
+
+def quality_model(docs: DataFrame, labels: DataFrame, most: int = 24_000) -> quality.QualityModel:
+    """A model learnt from about ``most`` labelled documents."""
+    sample = samples.draw_labels(marks(labels, "quality"), "doc_id", "label", most)
+    return quality.fit(with_texts(docs, sample), key="doc_id", max_documents=2 * most)
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learnt from three quarters of the labelled ones."""
     docs, labels = read(spark, root, "documents"), read(spark, root, "labels")
-    model = toxicity.fit(labelled(docs, labels.where(~held_out(F.col("doc_id"), 4, 2)), "toxic"))
+    model = toxicity_model(docs, labels.where(~held_out(F.col("doc_id"), 4, 2)))
     return docs.select("doc_id", held_out(F.col("doc_id"), 4, 2).alias("held_out"),
                        toxicity.score(docs, model).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.3).cast("int"))
@@ -57,7 +76,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, learnt from two thirds of the labelled ones."""
     docs, labels = read(spark, root, "documents"), read(spark, root, "labels")
-    model = quality.fit(labelled(docs, labels.where(~held_out(F.col("doc_id"), 3, 1)), "quality"))
+    model = quality_model(docs, labels.where(~held_out(F.col("doc_id"), 3, 1)))
     return docs.select("doc_id", held_out(F.col("doc_id"), 3, 1).alias("held_out"),
                        quality.score(docs, model).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))

@@ -1,9 +1,11 @@
 """Numbers of tokens, as a tokenizer file's own library gives them.
 
 Texts reach Python in Arrow batches and only their lengths go back.  Inside a
-batch, work is dealt out by bytes, not by texts: long texts are cut where no token
-can reach across, short ones are put together, and each group goes to the library
-in one call.  So a text of any length needs no more memory than a group.
+batch, work is dealt out by size, not by texts: long texts are cut where no token
+can reach across, and short ones are put together.  Each group is then cut at all
+such places, mostly between words, and what was not met before goes to the library
+in one call.  So common words are encoded once, and a text of any length needs no
+more memory than a group.
 """
 
 from __future__ import annotations
@@ -18,13 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Characters handed to the library at once, and those after which a long text is cut.
+#: Characters handled at once, and those after which a long text is cut.
 GROUP = 1 << 20
 PIECE = 1 << 16
+#: Lengths of words remembered by a worker before it starts anew.
+KNOWN = 500_000
 
-#: Tokenizers split texts into words before they look for tokens.  A line end after a
-#: letter or digit, or a space between one and a letter, always starts a new word.
-_WORD_ENDS = re.compile(r"(?<=[^\W_])(?=\n| [^\W\d_])")
+#: Tokenizers split texts into words before they look for tokens; a space before a letter starts one.
+_WORDS = re.compile(r"(?= [^\W\d_])")
 #: Sentence pieces put a space before every text, which stands for the one cut out here.
 _SPACES = re.compile(r"(?<=[^\W_]) (?=[^\W\d_])")
 
@@ -54,9 +57,9 @@ def _library(kind: str, content: bytes) -> tuple[Callable[[list[str]], list[int]
         tokenizer = Tokenizer.from_str(content.decode())
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        spaced = any(" " in t.content or "\n" in t.content for t in tokenizer.get_added_tokens_decoder().values())
+        spaced = any(" " in t.content or t.lstrip or t.rstrip for t in tokenizer.get_added_tokens_decoder().values())
         return (lambda texts: [len(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)],
-                None if spaced else _WORD_ENDS)
+                None if spaced else _WORDS)
     if kind == ".model":
         from sentencepiece import SentencePieceProcessor
 
@@ -69,25 +72,26 @@ def _library(kind: str, content: bytes) -> tuple[Callable[[list[str]], list[int]
     raise ValueError(f"no library for tokenizer files of kind {kind!r}")
 
 
-def lengths(texts: Iterator[str], encode: Callable[[list[str]], list[int]], cut: re.Pattern | None,
+def lengths(texts: Iterator[str], encode: Callable[[list[str]], list[int]], cut: re.Pattern | None, known: dict[str, int],
             group: int = GROUP, piece: int = PIECE) -> np.ndarray:
-    """Number of tokens of each text."""
+    """Number of tokens of each text; ``known`` has the lengths found so far and takes up new ones."""
     counts: list[int] = []
-    waiting: list[str] = []
-    owners: list[int] = []
+    waiting: list[tuple[int, list[str]]] = []
     size = 0
 
     def count() -> None:
-        for owner, n in zip(owners, encode(waiting)):
-            counts[owner] += n
+        new = list(set().union(*(words for _, words in waiting)).difference(known))
+        known.update(zip(new, encode(new)))
+        for owner, words in waiting:
+            counts[owner] += sum(map(known.__getitem__, words))
         waiting.clear()
-        owners.clear()
+        if len(known) > KNOWN:
+            known.clear()
 
     for text in texts:
         counts.append(0)
         for part in pieces(text, cut, piece):
-            waiting.append(part)
-            owners.append(len(counts) - 1)
+            waiting.append((len(counts) - 1, cut.split(part) if cut else [part]))
             size += len(part)
             if size >= group:
                 count()
@@ -110,8 +114,9 @@ def token_count(docs: DataFrame, tokenizer: str, text: str = "text") -> Column:
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode, cut = _library(*shared.value)
+        known: dict[str, int] = {}
         for batch in batches:
             texts = (x.as_py().decode("utf-8", "replace") if x.is_valid else "" for x in batch.cast(pa.binary()))
-            yield pa.array(lengths(texts, encode, cut))
+            yield pa.array(lengths(texts, encode, cut, known))
 
     return count(docs[text])

@@ -1,7 +1,7 @@
 """Toxic text, found by how well it compresses.
 
-Two zstandard dictionaries are trained: one on ordinary text, one on what marks
-toxic text.  Each window of a text is compressed twice, against the ordinary
+One dictionary is trained by zstandard on ordinary text; the other holds the words
+that mark toxic text, without the ordinary language around them.  Each window of a text is compressed twice, against the ordinary
 dictionary alone and against both; the bytes that the toxic dictionary saves
 are evidence.  Since both sides share the ordinary content, common language
 cancels out.  A small logistic curve turns the savings of a text's windows into
@@ -21,6 +21,9 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattframe.llm.samples import class_sizes, draw_labels
+from wattframe.session import ship_package
+
 _GRAM = 5
 
 
@@ -129,7 +132,7 @@ def _marked_words(toxic: list[bytes], ordinary: list[bytes], support: float, eno
     here, there = seen_in(toxic), seen_in(ordinary)
     scale = len(toxic) / max(1, len(ordinary))
     marks = {g for g, n in here.items()
-             if n >= max(2, min(enough, support * len(toxic))) and n >= ratio * scale * there[g]}
+             if n >= max(min(2, len(toxic)), min(enough, support * len(toxic))) and n >= ratio * scale * there[g]}
     words = [b" " + w + b" " for t in toxic for w in t.split()]
     return [w for w in words if not marks.isdisjoint(grams(w))]
 
@@ -153,6 +156,8 @@ def train(texts: list[str], labels: list[int], *, width: int = 200, ordinary_siz
         _ordinary_dictionary(ordinary_size, [w for d in ordinary for w in windows(d, 48)]),
         _toxic_dictionary(toxic_size, _marked_words(toxic, ordinary, support, enough, ratio)),
         width)
+    if len({bool(y) for y, f in zip(labels, fold) if f}) < 2:
+        fold[:] = True  # too few texts to set some aside
     held = [(model.savings(t), y) for t, y, f in zip(texts, labels, fold) if f]
     x, y = _bent(np.array([h[0] for h in held]).reshape(-1, 4)), np.array([h[1] for h in held], float)
     curve = list(_logistic(x, y))
@@ -161,22 +166,23 @@ def train(texts: list[str], labels: list[int], *, width: int = 200, ordinary_siz
     return ToxicityModel(model.ordinary, model.toxic, width, tuple(curve))
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "label", *,
-        max_per_class: int = 2_000, **options) -> ToxicityModel:
+def fit(labelled: DataFrame, text: str = "text", label: str = "label", *, key: str | None = None,
+        prior: float | None = None, max_per_class: int = 2_000, **options) -> ToxicityModel:
     """Learn from about ``max_per_class`` toxic and as many ordinary texts.
 
-    The sample is the texts whose hash falls under a limit, so the same rows
-    give the same model.  Rows without a label are left out; null texts count as
-    empty.  If a class has no text, every text gets the other one's score.
+    The sample is the rows whose ``key`` (the text, if not given) has a hash under a
+    limit, so the same rows give the same model.  Equal texts with equal labels count
+    once, however often they are repeated.  ``prior`` is the share of toxic texts to
+    expect, by default that of the given rows.  Rows without a label are left out; null
+    texts count as empty.  If a class has no text, every text gets the other one's score.
     """
-    rows = labelled.where(F.col(label).isNotNull()).select(
-        F.coalesce(F.col(text), F.lit("")).alias("text"), (F.col(label) == 1).alias("toxic"))
-    sizes = {r.toxic: r.n for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    ship_package(labelled.sparkSession)
+    sizes = class_sizes(labelled, label)
     if len(sizes) < 2:
         return ToxicityModel(b" ", b" ", 200, (35.0 if True in sizes else -35.0, 0.0, 0.0, 0.0, 0.0))
-    prior = sizes[True] / (sizes[True] + sizes[False])
-    share = F.when(F.col("toxic"), max_per_class / sizes[True]).otherwise(max_per_class / sizes[False])
-    sample = rows.where(F.abs(F.xxhash64("text", F.lit(7)).cast("double")) < share * float(1 << 63))
+    prior = sizes[True] / (sizes[True] + sizes[False]) if prior is None else prior
+    sample = draw_labels(labelled.where(F.col(label).isNotNull()), key or text, label, max_per_class, each_class=True).select(
+        F.coalesce(F.col(text), F.lit("")).alias("text"), (F.col(label) == 1).alias("toxic")).distinct()
 
     def learn(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["text", "toxic"]).sample(frac=1.0, random_state=0)
