@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattframe.llm import decontaminate, lines, mixing, quality, simhash
-from wattframe.llm.queries import labelled, read
+from wattframe.llm.queries import quality_model, read
 from wattframe.session import scratch_path
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -19,7 +19,7 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts, with a score of at least one half."""
-    model = quality.fit(labelled(docs, read(spark, sf_dir, "labels"), "quality"))
+    model = quality_model(docs, read(spark, sf_dir, "labels"))
     return docs.where(quality.score(docs, model) >= 0.5).select(*COLUMNS)
 
 
@@ -27,7 +27,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Documents without passages that an earlier one holds; those of which nothing is left go."""
     read(spark, sf_dir, "documents")
     rest = lines.drop_repeated_lines(docs)
-    return (rest.where((F.col("removed_lines") == 0) | (F.trim("text") != ""))
+    return (rest.where((F.col("removed_lines") == 0) | (F.col("text").rlike(r"\S")))
             .withColumn("n_chars", F.when(F.col("removed_lines") == 0, F.col("n_chars")).otherwise(F.length("text").cast("long")))
             .select(*COLUMNS))
 
