@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from wattframe.operators import models
+from wattframe.operators import boosting, models
 from wattframe.operators import trees as T
 
 
@@ -28,11 +28,18 @@ def planted(spark):
     return df.select(array_to_vector("x").alias("features", metadata=meta), "x", "label")
 
 
+@pytest.fixture(scope="module")
+def boosted(planted):
+    """Models of three quantiles, grown together."""
+    return boosting.fit(planted.withColumn("zone_code", F.lit("z")), {"z": [0]},
+                        [boosting.Loss("quantile_boosting", q, 0.3) for q in (0.1, 0.5, 0.9)], rounds=40, depth=3).toPandas()
+
+
 @pytest.mark.parametrize("q", [0.1, 0.5, 0.9])
-def test_pinball_boosting_covers_q(spark, planted, q):
-    nodes = models.fit_quantile_boosting(planted, q, rounds=40, depth=3, rate=0.3, seed=42)
-    trees = T.ensemble(pd.DataFrame([n for n in nodes if n["tree_id"] >= 0]))
-    start = [n["value"] for n in nodes if n["tree_id"] < 0][0]
+def test_pinball_boosting_covers_q(planted, boosted, q):
+    nodes = boosted[boosted.q == q]
+    trees = T.ensemble(nodes[nodes.tree_id >= 0])
+    start = nodes[nodes.tree_id < 0].value.item()
     pdf = planted.select("x", "label").toPandas()
     x = np.vstack(pdf["x"].to_numpy())
     pred = start + T.predict_trees(trees, x).sum(axis=1)

@@ -1,90 +1,63 @@
-"""Per-zone tree ensembles on MLlib, stored and scored as node tables.
+"""Each zone's tree ensembles, stored and scored as node tables.
 
-Each zone has its own selected features, so models are fitted per zone;
-the fits of different zones (and model kinds) run concurrently, each one a
-distributed MLlib job.  Only feature names, imputation means and tree nodes
-ever reach the driver.  Scoring and attribution run on the cluster: rows to
-score are co-grouped with their zone's node table and evaluated in NumPy.
+Each zone has its own selected features and its own models.  Boosted models of all
+zones grow together (see ``boosting``); a forest is one distributed MLlib fit for
+each zone.  Only feature names and tree nodes ever reach the driver.  Scoring and
+attribution run on the cluster: rows to score are co-grouped with their zone's node
+table and evaluated in NumPy.
 """
 
 from __future__ import annotations
 
 import concurrent.futures as cf
-import json
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor,
-                                   RandomForestRegressor)
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattframe.operators import boosting, selection
 from wattframe.operators import trees as T
-from wattframe.operators.selection import SCALAR_CANDIDATES
-from wattframe.session import reliable_checkpoint, ship_package
+from wattframe.session import ship_package
 
 # Categorical features with fixed domains (codes 0 .. n-1 after encoding).
 CATEGORICAL_DOMAINS = {"hour": 24, "weekday": 7, "month": 12, "august": 2, "holiday": 3}
-QUANTILE_BOOSTING = {"rounds": 100, "depth": 3, "rate": 0.05, "seed": 42}
-SQUARED_BOOSTING = {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1, "seed": 42}
-FOREST = {"numTrees": 100, "maxDepth": 12, "featureSubsetStrategy": "sqrt", "seed": 42}
-PERCENTILE_ACCURACY = 10_000
-CHECKPOINT_EVERY = 10
+BOOSTING = {"rounds": 100, "depth": 3, "rates": {"quantile_boosting": 0.05, "squared_boosting": 0.1}}
+# maxBins: numeric features are split at up to 63 quantiles, as in boosting.
+FOREST = {"numTrees": 100, "maxDepth": 12, "featureSubsetStrategy": "sqrt", "maxBins": 64, "seed": 42}
 SCORE_BATCH = 64
 
 
 # ------------------------------------------------------------ design rows
 
-def feature_value(name: str) -> Column:
-    """Model-ready value of one candidate feature of a feature-table row."""
-    if name == "month":
-        return (F.col("month") - 1).cast("double")
-    if name in SCALAR_CANDIDATES:
-        return F.col(SCALAR_CANDIDATES[name]).cast("double")
-    var, site = name.split("@")
-    site_id = int(site)
-    source = "site_degree_days" if var in ("hdd", "cdd") else "weather"
-    match = F.filter(source, lambda e: e["site_id"] == F.lit(site_id))
-    return F.try_element_at(match, F.lit(1))[var].cast("double")
+def design_rows(split_rows: DataFrame, selected: DataFrame) -> DataFrame:
+    """(zone_code, ts, slot_local, split, label, features, raw) of all rows to train on or to predict.
 
+    ``raw`` has the values of ``features`` as models take them: months count from 0.
+    """
+    rows = selection.named_features(split_rows.where(F.col("split").isin("train", "validation", "forecast")), selected)
+    return rows.select("zone_code", "ts", "slot_local", "split", F.col("actual_load").alias("label"), "features",
+                       F.transform("features", lambda f: F.when(f["feature"] == "month", f["value"] - 1)
+                                   .otherwise(f["value"])).alias("raw"))
 
-def design_rows(split_rows: DataFrame, selected: dict[str, list[str]]) -> DataFrame:
-    """(zone_code, ts, split, label, raw) with raw = the zone's feature values.
 
-    ``selected`` maps a zone to its sorted feature names.  One CASE over the
-    zones builds each row's array, so all zones share one plan.
-    """
-    expr = None
-    for zone, names in selected.items():
-        arr = F.array(*[feature_value(n) for n in names])
-        expr = (F.when(F.col("zone_code") == zone, arr) if expr is None
-                else expr.when(F.col("zone_code") == zone, arr))
-    rows = split_rows.where(F.col("zone_code").isin(*selected)
-                            & F.col("split").isin("train", "validation", "forecast"))
-    return rows.select("zone_code", "ts", "slot_local", "split",
-                       F.col("actual_load").alias("label"), expr.alias("raw"))
-
-
-def impute(design: DataFrame) -> DataFrame:
-    """Fill missing predictor values with the zone's training means.
-
-    Means come from training rows only, so holdout rows never shape the
-    model; a column empty in training is filled with 0.  ``missing`` lists
-    the positions that were filled.
-    """
-    train = design.where(F.col("split") == "train")
-    means = (train.select("zone_code", F.posexplode("raw").alias("i", "v"))
-             .groupBy("zone_code", "i").agg(F.avg("v").alias("m"))
-             .groupBy("zone_code")
-             .agg(F.array_sort(F.collect_list(F.struct("i", "m"))).alias("_means")))
-    return (design.join(means, "zone_code", "left")
-            .withColumn("x", F.transform("raw", lambda v, i: F.coalesce(
-                v, F.try_element_at(F.col("_means"), i + 1)["m"], F.lit(0.0))))
-            .withColumn("missing", F.filter(
-                F.sequence(F.lit(0), F.size("raw") - 1),
-                lambda i: F.element_at("raw", i + 1).isNull()))
-            .drop("_means"))
+def training_means(design: DataFrame) -> DataFrame:
+    """(zone_code, fills): what stands in for missing predictors, their means over training rows, else 0."""
+    return (design.where(F.col("split") == "train").select("zone_code", F.posexplode("raw").alias("i", "v"))
+            .groupBy("zone_code", "i").agg(F.coalesce(F.avg("v"), F.lit(0.0)).alias("m"))
+            .groupBy("zone_code").agg(F.array_sort(F.collect_list(F.struct("i", "m"))).alias("_m"))
+            .select("zone_code", F.transform("_m", lambda e: e["m"]).alias("fills")))
+
+
+def impute(design: DataFrame, fills: DataFrame) -> DataFrame:
+    """Add ``x``, the values with missing ones filled, and ``missing``, the positions that were filled."""
+    return (design.join(fills, "zone_code", "left")
+            .withColumn("x", F.transform("raw", lambda v, i: F.coalesce(v, F.get(F.col("fills"), i), F.lit(0.0))))
+            .withColumn("missing", F.filter(F.transform("raw", lambda v, i: F.when(v.isNull(), i)), lambda i: i.isNotNull()))
+            .drop("fills"))
 
 
 def vector_metadata(names: list[str]) -> dict:
@@ -131,137 +104,31 @@ def mllib_node_table(spark, saved_path: str, weights: list[float]) -> DataFrame:
         weight_map[F.col("treeID").cast("int")].alias("weight"))
 
 
-def _java_nodes(java_node, tree_id: int, rows: list, counter: list) -> int:
-    nid = counter[0]
-    counter[0] += 1
-    cover = float(java_node.impurityStats().count())
-    row = {"tree_id": tree_id, "node_id": nid, "left": -1, "right": -1, "feature": -1,
-           "threshold": None, "categories": None, "value": float(java_node.prediction()),
-           "cover": cover, "weight": 1.0}
-    rows.append(row)
-    if java_node.getClass().getSimpleName() == "InternalNode":
-        split = java_node.split()
-        row["feature"] = int(split.featureIndex())
-        if split.getClass().getSimpleName() == "ContinuousSplit":
-            row["threshold"] = float(split.threshold())
-        else:
-            row["categories"] = [float(c) for c in split.leftCategories()]
-        row["left"] = _java_nodes(java_node.leftChild(), tree_id, rows, counter)
-        row["right"] = _java_nodes(java_node.rightChild(), tree_id, rows, counter)
-    return nid
-
-
-def leaf_of(nodes: list[dict], x: Column) -> Column:
-    """Column giving the leaf node id a row reaches in one small tree."""
-    by_id = {r["node_id"]: r for r in nodes}
-
-    def build(nid):
-        r = by_id[nid]
-        if r["left"] < 0:
-            return F.lit(nid)
-        v = x[r["feature"]]
-        if r["categories"] is not None:
-            go_left = v.isin(*r["categories"])
-        else:
-            go_left = v <= F.lit(r["threshold"])
-        return F.when(go_left, build(r["left"])).otherwise(build(r["right"]))
-    return build(0)
-
-
 # ----------------------------------------------------------------- fitting
 
-def fit_quantile_boosting(train: DataFrame, q: float, rounds: int, depth: int,
-                          rate: float, seed: int) -> list[dict]:
-    """Pinball-loss gradient boosting (Friedman 2001) on MLlib regression trees.
-
-    Starts at the label's q-quantile; each round fits a tree to the pinball
-    gradient, resets every leaf to the q-quantile of its residuals and adds
-    it times the rate.  Lineage is cut every few rounds.  Returns the node
-    list, the starting value as a one-leaf tree with id -1.
-    """
-    start = train.agg(F.percentile_approx("label", q, PERCENTILE_ACCURACY)).first()[0]
-    start = float(start) if start is not None else 0.0
-    nodes = [{"tree_id": -1, "node_id": 0, "left": -1, "right": -1, "feature": -1,
-              "threshold": None, "categories": None, "value": start,
-              "cover": 1.0, "weight": 1.0}]
-    df = reliable_checkpoint(train.withColumn("F", F.lit(start)))
-    for r in range(rounds):
-        grad = df.withColumn("g", F.when(F.col("label") > F.col("F"), F.lit(q))
-                             .otherwise(F.lit(q - 1.0)))
-        model = DecisionTreeRegressor(maxDepth=depth, seed=seed, labelCol="g",
-                                      featuresCol="features").fit(grad)
-        tree: list[dict] = []
-        _java_nodes(model._java_obj.rootNode(), r, tree, [0])
-        with_leaf = df.withColumn("_leaf", leaf_of(tree, F.col("x")))
-        stats = (with_leaf.groupBy("_leaf")
-                 .agg(F.percentile_approx(F.col("label") - F.col("F"), q,
-                                          PERCENTILE_ACCURACY).alias("v"))
-                 .collect())
-        values = {int(s["_leaf"]): rate * float(s["v"]) for s in stats}
-        for n in tree:
-            n["value"] = values.get(n["node_id"], 0.0) if n["left"] < 0 else 0.0
-        nodes.extend(tree)
-        step = F.element_at(F.create_map(*[x for lid, v in values.items()
-                                           for x in (F.lit(lid), F.lit(v))]),
-                            F.col("_leaf"))
-        previous = df
-        df = with_leaf.withColumn("F", F.col("F") + F.coalesce(step, F.lit(0.0))).drop("_leaf")
-        if (r + 1) % CHECKPOINT_EVERY == 0:
-            df = reliable_checkpoint(df)
-        else:
-            # The next tree fit reads this round's frame several times;
-            # keep it cached (lost blocks are recomputed from the last
-            # checkpoint) and release the previous round's copy.
-            df = df.persist()
-            df.count()
-        if previous.is_cached:
-            previous.unpersist()
-    if df.is_cached:
-        df.unpersist()
-    return nodes
-
-
-def fit_zone(spark, design: DataFrame, zone: str, names: list[str], kind: str,
-             model_dir: str, q: float = 0.5) -> DataFrame:
-    """Fit one zone's model of ``kind`` and return its node table (saved)."""
-    train = zone_training_frame(design, zone, names)
-    path = f"{model_dir}/{kind}/{zone}"
-    if kind == "squared_boosting":
-        model = GBTRegressor(lossType="squared", featuresCol="features", labelCol="label",
-                             **SQUARED_BOOSTING).fit(train)
-        model.write().save(path)
-        nodes = mllib_node_table(spark, path, list(model.treeWeights))
-    elif kind == "forest":
-        model = RandomForestRegressor(featuresCol="features", labelCol="label",
-                                      **FOREST).fit(train)
-        model.write().save(path)
-        nodes = mllib_node_table(spark, path, [1.0 / FOREST["numTrees"]] * FOREST["numTrees"])
-    elif kind == "quantile_boosting":
-        p = QUANTILE_BOOSTING
-        rows = fit_quantile_boosting(train, q, p["rounds"], p["depth"], p["rate"], p["seed"])
-        nodes = spark.createDataFrame(pd.DataFrame(rows), T.NODE_SCHEMA)
-        path = f"{path}/q={q}"
-        nodes.write.mode("errorifexists").parquet(path)
-        nodes = spark.read.parquet(path)
-    else:
-        raise ValueError(kind)
-    return nodes.select(F.lit(zone).alias("zone_code"), F.lit(kind).alias("kind"),
-                        F.lit(q).alias("q"), "*")
+def _fit_forest(spark, design: DataFrame, zone: str, names: list[str], model_dir: str) -> DataFrame:
+    """Fit and save one zone's forest; its node table."""
+    model = RandomForestRegressor(featuresCol="features", labelCol="label", **FOREST).fit(
+        zone_training_frame(design, zone, names))
+    path = f"{model_dir}/forest/{zone}"
+    model.write().save(path)
+    nodes = mllib_node_table(spark, path, [1.0 / FOREST["numTrees"]] * FOREST["numTrees"])
+    return nodes.select(F.lit(zone).alias("zone_code"), F.lit("forest").alias("kind"), F.lit(0.5).alias("q"), "*")
 
 
 def fit_models(spark, design: DataFrame, selected: dict[str, list[str]],
                kinds: list[tuple[str, float]], model_dir: str,
                max_workers: int = 4) -> DataFrame:
-    """Fit every (zone, kind, q) concurrently; the union of their node tables."""
-    jobs = [(z, k, q) for z in selected for k, q in kinds]
-    with cf.ThreadPoolExecutor(max_workers=max_workers) as pool:
-        futures = [pool.submit(fit_zone, spark, design, z, selected[z], k, model_dir, q)
-                   for z, k, q in jobs]
-        tables = [f.result() for f in futures]
-    out = tables[0]
-    for t in tables[1:]:
-        out = out.unionByName(t)
-    return out
+    """Fit every zone's model of each (kind, q); the union of their node tables."""
+    losses = [boosting.Loss(kind, q, BOOSTING["rates"][kind], kind == "squared_boosting") for kind, q in kinds if kind != "forest"]
+    tables = []
+    if losses:
+        categorical = {z: [i for i, n in enumerate(names) if n in CATEGORICAL_DOMAINS] for z, names in selected.items()}
+        tables.append(boosting.fit(design.where(F.col("split") == "train"), categorical, losses, BOOSTING["rounds"], BOOSTING["depth"]))
+    if len(losses) < len(kinds):
+        with cf.ThreadPoolExecutor(max_workers=max_workers) as pool:
+            tables += pool.map(lambda z: _fit_forest(spark, design, z, selected[z], model_dir), selected)
+    return reduce(DataFrame.unionByName, tables)
 
 
 # ----------------------------------------------------------------- scoring
@@ -405,7 +272,3 @@ def selection_map(selected: DataFrame) -> dict[str, list[str]]:
     rows = (selected.groupBy("zone_code")
             .agg(F.array_sort(F.collect_list("feature")).alias("f")).collect())
     return {r["zone_code"]: list(r["f"]) for r in rows}
-
-
-def metadata_json(names: list[str]) -> str:
-    return json.dumps(vector_metadata(names))

@@ -8,7 +8,7 @@ ranks come from cumulative counts, and rows where a site's weather is absent
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattframe.operators.features import WEATHER_FIELDS
@@ -25,12 +25,14 @@ FORCED = ["hour", "weekday", "month", "august", "holiday"]
 THRESHOLD = 0.2
 
 
-def candidate_values(rows: DataFrame, carried: str = "ts") -> DataFrame:
-    """Long (zone_code, ``carried``, feature, value) rows of every candidate present."""
-    scalars = rows.select("zone_code", carried, F.explode(F.array(*[
-        F.struct(F.lit(name).alias("feature"),
-                 F.col(col).cast("double").alias("value"))
-        for name, col in SCALAR_CANDIDATES.items()])).alias("c"))
+def _scalar_candidates() -> Column:
+    """(feature, value) of the candidates that a row has once."""
+    return F.array(*[F.struct(F.lit(name).alias("feature"), F.col(col).cast("double").alias("value"))
+                     for name, col in SCALAR_CANDIDATES.items()])
+
+
+def _site_candidates() -> Column:
+    """(feature, value) of the candidates that a row has for each site of its zone."""
     per_site = F.flatten(F.transform("weather", lambda e: F.array(*[
         F.struct(F.concat(F.lit(f"{v}@"), e["site_id"].cast("string")).alias("feature"),
                  e[v].alias("value")) for v in WEATHER_FIELDS])))
@@ -39,12 +41,32 @@ def candidate_values(rows: DataFrame, carried: str = "ts") -> DataFrame:
                  e["hdd"].alias("value")),
         F.struct(F.concat(F.lit("cdd@"), e["site_id"].cast("string")).alias("feature"),
                  e["cdd"].alias("value")))))
-    sites = rows.select("zone_code", carried, F.explode(F.concat(per_site, degree)).alias("c"))
+    return F.concat(per_site, degree)
+
+
+def candidate_values(rows: DataFrame, carried: str = "ts") -> DataFrame:
+    """Long (zone_code, ``carried``, feature, value) rows of every candidate present."""
+    scalars = rows.select("zone_code", carried, F.explode(_scalar_candidates()).alias("c"))
+    sites = rows.select("zone_code", carried, F.explode(_site_candidates()).alias("c"))
     return scalars.unionByName(sites).select(
         "zone_code", carried, F.col("c.feature").alias("feature"),
         F.col("c.value").alias("value"))
 
 
+def named_features(rows: DataFrame, selected: DataFrame) -> DataFrame:
+    """Rows of zones with selected features, which are added as ``features``.
+
+    It lists (feature, value) in binary order of the names, with a null value where one
+    is missing, so all rows of a zone have the same features.
+    """
+    names = selected.groupBy("zone_code").agg(F.array_sort(F.collect_set("feature")).alias("_names"))
+    given = F.map_from_entries(F.concat(_scalar_candidates(), F.coalesce(_site_candidates(), F.array())))
+    # The one-element array makes Spark build a row's map once, not once for each name.
+    picked = F.transform(F.array(given), lambda values: F.transform("_names", lambda name: F.struct(
+        name.alias("feature"), F.nanvl(F.try_element_at(values, name), F.lit(None)).alias("value"))))[0]
+    return rows.join(names, "zone_code").withColumn("features", picked).drop("_names")
+
+
 def _average_ranks(counts: DataFrame, keys: list[str], value: str, n: str) -> DataFrame:
     """Centered average rank per distinct value: rank - (n + 1) / 2."""
     w = Window.partitionBy(*keys).orderBy(value).rowsBetween(

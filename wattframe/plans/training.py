@@ -1,8 +1,8 @@
 """The training job: select features, fit and backtest models, forecast, explain.
 
 A :class:`TrainingRun` prepares the split feature table and the per-zone
-design rows once, fits the model kinds it is asked for (each zone and kind
-concurrently, each fit distributed) and keeps the node tables for scoring.
+design rows once, fits the model kinds it is asked for (boosted models of all
+zones together, forests zone by zone) and keeps the node tables for scoring.
 Query functions take ``(spark, root)``; fitted models are saved under the
 shared folder, or under ``model_dir`` when one is given.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wattframe.operators import evaluate, models, selection
 from wattframe.plans import features as feature_plans
 from wattframe.session import input_signature, memoised, reliable_checkpoint, scratch_path
+from wattframe.sources import text_tables
 from wattframe.sources.tables import table_path
 
 KIND_NAMES = {"quantile_boosting": "Xgb", "squared_boosting": "Cat", "forest": "RF"}
@@ -37,7 +38,7 @@ class TrainingRun:
         self.key = ("training", root, model_dir, given, input_signature(
             spark, [table_path(root, n) for n in feature_plans.FEATURE_INPUTS]))
         (self.split, self.ranking, self.selected_df, self.selected,
-         self.design) = memoised(spark, self.key + ("prepared",), self._prepare)
+         self.design, self.fills) = memoised(spark, self.key + ("prepared",), self._prepare)
         self._nodes: dict[tuple[str, float], DataFrame] = {}
 
     def _prepare(self):
@@ -45,10 +46,11 @@ class TrainingRun:
                                                          self.model_input))
         train = split.where(F.col("split") == "train")
         ranking = reliable_checkpoint(selection.spearman_ranking(train))
-        selected_df = selection.select_features(ranking)
+        selected_df = reliable_checkpoint(selection.select_features(ranking))
         selected = models.selection_map(selected_df)
-        design = reliable_checkpoint(models.impute(models.design_rows(split, selected)))
-        return split, ranking, selected_df, selected, design
+        raw = reliable_checkpoint(models.design_rows(split, selected_df))
+        fills = reliable_checkpoint(models.training_means(raw))
+        return split, ranking, selected_df, selected, reliable_checkpoint(models.impute(raw, fills)), fills
 
     def nodes(self, kinds: list[tuple[str, float]]) -> DataFrame:
         """Node tables of the given (kind, q) models, fitting those not yet fitted.
@@ -108,24 +110,22 @@ class TrainingRun:
                 .select("zone_code", F.col("method").alias("model"),
                         names[F.col("method")].alias("kind")))
 
-    def forecast_and_explain(self) -> DataFrame:
+    def winner_scores(self, explain: bool = False) -> DataFrame:
+        """Forecast rows scored by their zone's winning model, with ``forecast`` and ``model_output``."""
         winners = self.winners()
-        all_kinds = [("quantile_boosting", 0.5), ("squared_boosting", 0.5), ("forest", 0.5)]
-        nodes = self.nodes(all_kinds).join(winners.select("zone_code", "kind"),
-                                           ["zone_code", "kind"], "left_semi")
+        nodes = self.nodes([(k, 0.5) for k in KIND_NAMES]).join(winners.select("zone_code", "kind"),
+                                                                ["zone_code", "kind"], "left_semi")
         rows = self.design.where(F.col("split") == "forecast")
-        scored = models.score(rows, nodes, explain=True)
-        names = self.spark.createDataFrame(
-            [(z, f) for z, f in self.selected.items()], "zone_code STRING, names ARRAY<STRING>")
-        out = (scored.join(winners, ["zone_code", "kind"])
-               .join(F.broadcast(names), "zone_code")
-               .join(rows.select("zone_code", "ts", "slot_local"), ["zone_code", "ts"]))
         is_rf = F.col("kind") == "forest"
-        return out.select(
-            "zone_code", "ts", "slot_local", "model",
-            F.when(is_rf, F.col("p50")).otherwise(F.col("prediction")).alias("forecast"),
-            F.when(is_rf, F.col("tree_mean")).otherwise(F.col("prediction")).alias("model_output"),
-            "base_value",
+        return (models.score(rows, nodes, explain=explain).join(winners, ["zone_code", "kind"])
+                .withColumns({"forecast": F.when(is_rf, F.col("p50")).otherwise(F.col("prediction")),
+                              "model_output": F.when(is_rf, F.col("tree_mean")).otherwise(F.col("prediction"))}))
+
+    def forecast_and_explain(self) -> DataFrame:
+        rows = self.design.where(F.col("split") == "forecast").select(
+            "zone_code", "ts", "slot_local", F.col("features.feature").alias("names"))
+        return self.winner_scores(explain=True).join(rows, ["zone_code", "ts"]).select(
+            "zone_code", "ts", "slot_local", "model", "forecast", "model_output", "base_value",
             F.arrays_zip(F.col("names").alias("feature"), F.col("shap").alias("shap"))
             .cast("array<struct<feature:string,shap:double>>").alias("attributions"))
 
@@ -147,9 +147,24 @@ class TrainingRun:
 
 
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
-    """Model-ready rows per zone: imputed feature values and a feature vector."""
-    run = TrainingRun(spark, root)
-    return run.design.select("zone_code", "ts", "split", "label", "x", "missing")
+    """Rows that a model can be fitted on as they are.
+
+    ``x`` has one value for each of ``names``; where ``domains`` has a number, the feature is
+    categorical and its values are codes below it.  ``missing`` lists the names of
+    predictors that were missing and stand at their training mean.
+    """
+    design = TrainingRun(spark, root).design
+    sizes = F.create_map(*[F.lit(x) for pair in models.CATEGORICAL_DOMAINS.items() for x in pair])
+    return design.select("zone_code", "ts", "split", "label", F.col("features.feature").alias("names"),
+                         F.transform("features", lambda f: F.try_element_at(sizes, f["feature"])).alias("domains"), "x",
+                         F.transform("missing", lambda i: F.get(F.col("features"), i)["feature"]).alias("missing"))
+
+
+def training_set_exchange(spark: SparkSession, root: str) -> DataFrame:
+    """Each zone's labelled rows with named features, handed over as CSV and read back."""
+    folder = scratch_path(spark, "training-sets")
+    text_tables.write_training_sets(TrainingRun(spark, root).design, folder)
+    return text_tables.read_training_sets(spark, folder)
 
 
 def _zone_predictions(run: TrainingRun, kind: str) -> DataFrame:
