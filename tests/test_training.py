@@ -102,7 +102,9 @@ def test_csv_tables_read_back_unchanged_and_sorted(spark, tmp_path):
     rows = [(i, texts[i % 9], [None, float("nan"), float("inf"), -1e-17, 0.1][i % 5], at, at, at.date(), [None, True, False][i % 3])
             for i in range(500)] + [(None,) * 7]
     frame = spark.createDataFrame(rows, schema)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so small a table would fill one file
     text_tables.write_csv(frame, f"{tmp_path}/t", ["id"])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     back = text_tables.read_csv(spark, f"{tmp_path}/t", schema)
     assert sorted(map(str, back.collect())) == sorted(map(str, frame.collect()))
     ids = [pd.read_csv(f)["id"].fillna(-1).tolist() for f in sorted((tmp_path / "t").glob("part-*"))]

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattframe.functions.clock import epoch_seconds
 from wattframe.functions.weather import with_derived_weather
 from wattframe.operators.decode import CANONICAL, DERIVED
+from wattframe.operators.running import carried_forward, running_totals
 from wattframe.operators.series import quarter_hour_grid
 from wattframe.operators.spline import fill_long
 
@@ -85,6 +86,20 @@ def weather_quarter_hour(merged: DataFrame) -> DataFrame:
                     F.col("_seen").isNull().alias("filled")))
 
 
+def weather_slot_lineage(merged: DataFrame) -> DataFrame:
+    """The forecast run and file behind every 15-minute weather slot.
+
+    ``merged`` is the merged history with its source files.  A slot takes the source of the
+    last hour at or before it, also across gaps; hours from the stored history have no file.
+    """
+    source = F.struct(F.col("valid_time").alias("source_time"), "run_time", "source_file", "from_history")
+    hourly = merged.select("site_id", F.col("valid_time").alias("slot"), source.alias("source"))
+    bounds = hourly.groupBy("site_id").agg(F.min("slot").alias("_lo"), F.max("slot").alias("_hi"))
+    grid = quarter_hour_grid(bounds, ["site_id"], "_lo", "_hi", slot="slot")
+    return carried_forward(grid.join(hourly, ["site_id", "slot"], "left"), ["site_id"], "slot", ["source"]).select(
+        "site_id", "slot", "source.*")
+
+
 def rolling_year_rescale(filled: DataFrame, cutoff: DataFrame,
                          span_days: int = 365) -> DataFrame:
     """Trailing-year load sum per slot and load rescaled to the cutoff's level.
@@ -95,12 +110,8 @@ def rolling_year_rescale(filled: DataFrame, cutoff: DataFrame,
     sums are linear in the series length, unlike a sliding range frame.
     The anchor is the sum at the greatest slot before the cutoff.
     """
-    running = Window.partitionBy("zone_code").orderBy("ts").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    cum = filled.select(
-        "zone_code", "ts", "actual_load",
-        F.sum(F.coalesce("actual_load", F.lit(0.0))).over(running).alias("_c"),
-        F.count("actual_load").over(running).alias("_n"))
+    cum = running_totals(filled.select("zone_code", "ts", "actual_load"), ["zone_code"], "ts",
+                         _c=F.col("actual_load"), _n=F.col("actual_load").isNotNull().cast("long"))
     back = cum.select("zone_code",
                       (F.col("ts") + F.expr(f"INTERVAL {int(span_days)} DAYS")).alias("ts"),
                       F.col("_c").alias("_c0"), F.col("_n").alias("_n0"))

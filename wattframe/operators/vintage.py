@@ -47,8 +47,8 @@ def history_candidates(parsed_history: DataFrame) -> DataFrame:
         F.lit(True).alias("from_history"))
 
 
-def newest_vintage(candidates: DataFrame) -> DataFrame:
-    """One row per (site_id, valid_time): the candidate issued last.
+def newest_vintage(candidates: DataFrame, with_file: bool = False) -> DataFrame:
+    """One row per (site_id, valid_time): the candidate issued last, on demand with its file.
 
     Ties on issue time go to history rows, then to the smallest source file,
     then to the greatest temperature (nulls last).  The choice is a single
@@ -70,11 +70,12 @@ def newest_vintage(candidates: DataFrame) -> DataFrame:
             .agg(F.min(order).alias("_w"))
             .select("site_id", "valid_time",
                     *[F.col(f"_w.{c}").alias(c) for c in
-                      ["run_time", *CANONICAL, *DERIVED, "from_history"]]))
+                      ["run_time", *CANONICAL, *DERIVED, "from_history"]],
+                    *[F.col("_w.o_file").alias("source_file")] * with_file))
 
 
 def merge_vintages(grid: DataFrame, parsed_history: DataFrame,
-                   cells: DataFrame | None = None) -> DataFrame:
+                   cells: DataFrame | None = None, with_file: bool = False) -> DataFrame:
     """Merge a landed batch into the stored history, newest vintage winning."""
     return newest_vintage(batch_candidates(grid, cells)
-                          .unionByName(history_candidates(parsed_history)))
+                          .unionByName(history_candidates(parsed_history)), with_file)

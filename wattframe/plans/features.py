@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattframe.operators import evaluate, features, holidays, selection, series
-from wattframe.operators import timeseries, weather_views
+from wattframe.operators import timeseries, vintage, weather_views
 from wattframe.plans import ingest
-from wattframe.session import input_signature, memoised, reliable_checkpoint
+from wattframe.session import input_signature, memoised, reliable_checkpoint, scratch_path
+from wattframe.sources.store import read_current, write_version
 from wattframe.sources.tables import Tables, table_path
 
 ZSCORE_TRAIN_END = dt.datetime(2024, 1, 14)
@@ -25,7 +26,16 @@ BACKTEST_LAST_ORIGIN = dt.date(2024, 1, 18)
 
 def weather_quarter_hour(spark: SparkSession, root: str) -> DataFrame:
     """Each site's merged hourly forecasts as a spline-filled 15-minute series."""
-    return timeseries.weather_quarter_hour(ingest.weather_vintage_ingest(spark, root))
+    return timeseries.weather_quarter_hour(reliable_checkpoint(ingest.weather_vintage_ingest(spark, root)))
+
+
+def weather_slot_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """The forecast run and file behind every weather slot, stored sorted by site and slot."""
+    merged = reliable_checkpoint(vintage.merge_vintages(
+        Tables(spark, root).weather_grid, ingest.parse_history_times(spark, root), with_file=True))
+    table = scratch_path(spark, "slot-lineage")
+    write_version(timeseries.weather_slot_lineage(merged), table, order=["site_id", "slot"])
+    return read_current(spark, table)
 
 
 def interpolate_load_cubic(spark: SparkSession, root: str) -> DataFrame:
