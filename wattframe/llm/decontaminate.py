@@ -2,8 +2,10 @@
 
 Words are hashed into terms.  A randomised singular value decomposition of the
 collection's TF-IDF passages gives a small latent space.  Stretches of all
-documents are projected into it and matched to items by cosine.  A match counts if the item's words occur there in their order (longest
-common subsequence), the last part of the item, which holds the answer, included.
+documents are projected into it and matched to items by cosine.  A match counts if
+the item's words occur there in their order (longest common subsequence), the last
+part of the item, which holds the answer, included.  Since most of an item's words
+must occur, its rarest ones can't all be missing; stretches without any are passed over.
 """
 
 from __future__ import annotations
@@ -64,8 +66,8 @@ def _per_task(batches: DataFrame, shape: tuple[int, ...], measure) -> np.ndarray
     return _gathered(batches.select("terms").mapInPandas(total, "id long, part binary"), shape)
 
 
-def latent_space(docs: DataFrame, rank: int = 32, extra: int = 8, seed: int = 0) -> np.ndarray:
-    """Position of each place in the latent space, from all passages.
+def latent_space(docs: DataFrame, rank: int = 32, extra: int = 8, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """(position of each place in the latent space, number of texts with each term), from all passages.
 
     ``docs`` has a column ``terms``.  The passages' matrix A is never built: random
     directions go through it and back, and the decomposition of the outcome, a
@@ -95,14 +97,14 @@ def latent_space(docs: DataFrame, rank: int = 32, extra: int = 8, seed: int = 0)
         every = np.concatenate(own or [np.empty(0, np.uint16)])
         for at in range(0, len(every), PASSAGE << 12):
             part = every[at:at + (PASSAGE << 12)]
-            passages = start[part].reshape(-1, PASSAGE, width).sum(axis=1)
+            passages = start.take(part, axis=0).reshape(-1, PASSAGE, width).sum(axis=1)
             for k in range(width):
                 out[:, k] += np.bincount(part, weights=np.repeat(passages[:, k], PASSAGE), minlength=PLACES + 1)
         return out[:PLACES] * weight[:, None]
 
     directions, strength, _ = np.linalg.svd(_per_task(docs, (PLACES, width), there_and_back), full_matrices=False)
     scale = np.sqrt(np.maximum(strength[:rank], 1e-6 * max(strength[0], 1e-30)))
-    return (directions[:, :rank] / scale * weight[:, None]).astype(np.float32)
+    return (directions[:, :rank] / scale * weight[:, None]).astype(np.float32), found[:TERMS]
 
 
 def in_order(item: np.ndarray, text: np.ndarray) -> int:
@@ -121,9 +123,10 @@ def in_order(item: np.ndarray, text: np.ndarray) -> int:
 class Items:
     """Benchmark items grouped by length, ready to be compared with stretches of documents."""
 
-    def __init__(self, ids: list[int], texts: list[np.ndarray], space: np.ndarray,
+    def __init__(self, ids: list[int], texts: list[np.ndarray], space: np.ndarray, common: np.ndarray,
                  cosine: float, overlap: float, answer: float):
-        self.ids, self.texts, self.space = ids, texts, space
+        self.ids, self.texts = ids, texts
+        self.axes = np.ascontiguousarray(space.T)
         self.words = [set(t.tolist()) for t in texts]
         self.cosine, self.overlap, self.answer = cosine, overlap, answer
         self.groups: dict[int, list[int]] = {}
@@ -133,8 +136,19 @@ class Items:
                 self.groups.setdefault(max(1, size), []).append(k)
         self.places = {size: self._unit(np.array([space[texts[k] % PLACES].sum(axis=0) for k in own]))
                        for size, own in self.groups.items()}
+        self.rare = {size: self._rare([self.words[k] for k in own], common) for size, own in self.groups.items()}
         self.cells = {size: self._cells([self.words[k] for k in own]) for size, own in self.groups.items()}
 
+    def _rare(self, words: list[set[int]], common: np.ndarray) -> np.ndarray:
+        """Marks terms of which every text with enough of an item's words holds at least one."""
+        rare = np.zeros(TERMS, bool)
+        for own in words:
+            spared = len(own) - int(np.ceil(self.overlap * len(own) - 1e-9))
+            rare[sorted(own, key=lambda w: (common[w], w))[:spared + 1]] = True
+            if spared == len(own):
+                rare[:] = True  # no word is needed
+        return rare
+
     def _cells(self, words: list[set[int]]) -> tuple[np.ndarray, np.ndarray]:
         """The cells of each item's words, filled up with an empty one, and how many must occur."""
         cells = np.full((len(words), max(map(len, words))), CELLS)
@@ -157,15 +171,21 @@ class Items:
         reach = max(self.groups, default=0)
         for first in range(0, len(every), BLOCK):
             # Any stretch is the difference of two running sums.
-            sums = np.zeros((min(BLOCK + reach, len(every) - first) + 1, self.space.shape[1]))
-            np.cumsum(self.space[every[first:first + BLOCK + reach] % PLACES], axis=0, out=sums[1:])
+            sums = np.zeros((len(self.axes), min(BLOCK + reach, len(every) - first) + 1))
+            np.cumsum(self.axes.take(every[first:first + BLOCK + reach] % PLACES, axis=1), axis=1, out=sums[:, 1:])
+            sums = np.ascontiguousarray(sums.T)
             for size, own in self.groups.items():
                 start = first + np.flatnonzero(at[first:first + BLOCK] % max(1, size // 6) == 0)
                 end = np.minimum(start + size, ends[start])
-                rows = (sums[end - first] - sums[start - first]).astype(np.float32)
-                likeness = self._unit(rows) @ self.places[size].T
                 spare = (end - start) // 4 + 1
                 a, b = np.maximum(start - at[start], start - spare), np.minimum(ends[start], end + spare)
+                if not len(start):
+                    continue
+                held = np.concatenate([[0], np.cumsum(self.rare[size].take(every[a[0]:b.max()]))])
+                near = held[b - a[0]] > held[a - a[0]]
+                start, end, a, b = start[near], end[near], a[near], b[near]
+                rows = (sums[end - first] - sums[start - first]).astype(np.float32)
+                likeness = self._unit(rows) @ self.places[size].T
                 for i, j in self._sharing_words(every, a, b, size, *np.nonzero(likeness >= self.cosine)):
                     text = int(np.searchsorted(begins, start[i], side="right") - 1)
                     self._check(best, every[a[i]:b[i]], text, own[j], int(a[i] - begins[text]), float(likeness[i, j]))
@@ -222,7 +242,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, keys: list[str], text: s
             yield pd.Series([terms(t).tobytes() for t in batch])
 
     rows = reliable_checkpoint(docs.select(*keys, F.xxhash64(*keys, text).alias("row_key"), packed(F.col(text)).alias("terms")))
-    space = latent_space(rows)
+    space, common = latent_space(rows)
     items = benchmark.select(F.col(item_id).alias("id"), F.col(item_text).alias("item")).where("id is not null and item is not null")
     blocks = -(-items.count() // block) or 1
     kept = rows.drop("terms").schema
@@ -231,7 +251,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, keys: list[str], text: s
     for k in range(blocks):
         some = items.where(F.pmod(F.xxhash64("id", "item"), F.lit(blocks)) == k).orderBy("id", "item").toPandas()
         shared = docs.sparkSession.sparkContext.broadcast(
-            Items([int(i) for i in some["id"]], [terms(t) for t in some["item"]], space, cosine, overlap, answer))
+            Items([int(i) for i in some["id"]], [terms(t) for t in some["item"]], space, common, cosine, overlap, answer))
 
         def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             for frame in batches:
