@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattframe.operators import evaluate, models, selection
+from wattframe.operators import calibration, evaluate, models, selection
 from wattframe.plans import features as feature_plans
 from wattframe.session import input_signature, memoised, reliable_checkpoint, scratch_path
 from wattframe.sources import text_tables
@@ -205,6 +205,19 @@ def quantile_forecast_bands(spark: SparkSession, root: str) -> DataFrame:
                     F.col("_p")[1].alias("p50"), F.col("_p")[2].alias("p90")))
 
 
+def forecast_interval_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the validation week's loads inside each zone's forest and boosting bands."""
+    run = TrainingRun(spark, root)
+    bands = forest_quantile(spark, root).withColumn("band", F.lit("forest")).unionByName(
+        quantile_forecast_bands(spark, root).withColumn("band", F.lit("boosting")), allowMissingColumns=True)
+    return calibration.band_coverage(run.split.where(F.col("split") == "validation"), bands)
+
+
+def forecast_feature_range(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast rows whose feature values training never saw, per zone and feature."""
+    return calibration.unseen_values(TrainingRun(spark, root).design)
+
+
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Impurity-based importance of every feature of each zone's forest."""
     run = TrainingRun(spark, root)
