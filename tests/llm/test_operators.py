@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -82,6 +83,14 @@ def test_license_places_match_brute_force(spark):
         assert set(filter(None, row.base_labels.split(","))) <= set(row.labels.split(","))
 
 
+def test_a_text_full_of_licenses_takes_no_time_to_speak_of(spark):
+    n = 100_000
+    began = time.monotonic()
+    row = licenses.license_summary(licenses.scan_licenses(documents(spark, [(1, "cc by nc " * n)]))).first()
+    assert (row.n_base, row.first_word, row.last_word, row.base_labels) == (n, 0, 3 * (n - 1), "cc-by-nc")
+    assert time.monotonic() - began < 60
+
+
 def test_wider_license_detection_stands(spark):
     text = "SPDX-License-Identifier: CC-BY-NC-SA-4.0"
     row = licenses.scan_licenses(documents(spark, [(1, text)])).first()

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from wattframe.llm.license_rules import PHRASES, Rule, all_rules
 
 _FOUND = "array<struct<first:bigint,back:bigint,rule:int,label:string,weight:double>>"
+#: Occurs in no text once it is split into words.
+_MARK = "\x01"
+_BLOCK = 256
 
 
 def spaced_words(text: Column) -> Column:
@@ -42,20 +45,13 @@ def _rule_table(rules: list[Rule]) -> Column:
 
 def _places(words: Column, rule: Column) -> Column:
     """Every place of one rule: first word, minus the word after the last, and the rule."""
-    def step(found: Column, parts: Column) -> Column:
-        # The text between the places and the places themselves take turns.
-        start = F.struct(_spaces(F.get(parts, F.lit(0))).alias("at"), F.array().cast(_FOUND).alias("places"))
-        def add(state: Column, i: Column) -> Column:
-            length = _spaces(F.get(found, i))
-            place = F.struct(state["at"].alias("first"), (-(state["at"] + length)).alias("back"), rule["rule"].alias("rule"),
-                             rule["label"].alias("label"), rule["weight"].alias("weight"))
-            return F.struct((state["at"] + length + _spaces(F.get(parts, i + 1))).alias("at"),
-                            F.concat(state["places"], F.array(place)).alias("places"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, add, lambda state: state["places"])
-
-    found = F.regexp_extract_all(words, rule["pattern"], F.lit(0))
-    return F.flatten(F.transform(F.filter(F.array(found), lambda f: F.size(f) > 0),
-                                 lambda f: step(f, F.split(words, rule["pattern"], -1))))
+    # With a mark before each match, the words that hold one tell where matches begin.
+    marked = F.split(F.regexp_replace(words, rule["pattern"], F.lit(f"{_MARK}$0")), " ")
+    begins = F.filter(F.transform(marked, lambda word, i: F.when(F.contains(word, F.lit(_MARK)), i.cast("long"))), lambda i: i.isNotNull())
+    found = F.filter(F.array(F.regexp_extract_all(words, rule["pattern"], F.lit(0))), lambda f: F.size(f) > 0)
+    return F.flatten(F.transform(found, lambda f: F.transform(begins, lambda at, i: F.struct(
+        at.alias("first"), (-(at + _spaces(F.get(f, i)))).alias("back"), rule["rule"].alias("rule"),
+        rule["label"].alias("label"), rule["weight"].alias("weight")))))
 
 
 def _standing(places: Column) -> Column:
@@ -68,9 +64,15 @@ def _standing(places: Column) -> Column:
             F.when(apart | (~inside & (new["rule"] < last["rule"])), new).otherwise(last).alias("last"),
             F.when(apart & last.isNotNull(), F.concat(state["done"], F.array(last))).otherwise(state["done"]).alias("done"))
 
+    def meet_block(state: Column, block: Column) -> Column:
+        # Lists grow by copying, so a long one is put together from blocks.
+        met = F.aggregate(F.slice(places, block * _BLOCK + 1, _BLOCK), F.struct(state["last"].alias("last"), empty.alias("done")), meet)
+        return F.transform(F.array(met), lambda m: F.struct(m["last"].alias("last"), F.concat(state["done"], m["done"]).alias("done")))[0]
+
+    empty = F.array().cast(_FOUND)
     none = F.lit(None).cast(_FOUND.removeprefix("array<").removesuffix(">"))
-    return F.aggregate(places, F.struct(none.alias("last"), F.array().cast(_FOUND).alias("done")), meet,
-                       lambda s: F.filter(F.concat(s["done"], F.array(s["last"])), lambda p: p.isNotNull()))
+    return F.aggregate(F.sequence(F.lit(0), F.floor(F.size(places) / _BLOCK).cast("int")), F.struct(none.alias("last"), empty.alias("done")),
+                       meet_block, lambda s: F.filter(F.concat(s["done"], F.array(s["last"])), lambda p: p.isNotNull()))
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", rules: list[Rule] | None = None) -> DataFrame:
