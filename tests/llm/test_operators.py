@@ -268,6 +268,18 @@ def test_repeated_passages_go_but_their_first_place_stays(spark):
     assert got[4].text == got[5].text == "short\n" and got[8].text is None
 
 
+def test_a_repeated_passage_goes_from_the_middle_of_a_line(spark):
+    """Made-up words without sentence ends; control characters come back as they were."""
+    shared = [words(i, 60) for i in range(20)]
+    rows = [(i, f"{words(100 + i, 40)} {shared[i % 20]} {words(200 + i, 40)}\x01\x02a\x02 \x01b") for i in range(40)]
+    got = {r.doc_id: r for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i].text == rows[i][1] and got[i].removed_lines == 0 for i in range(20))
+    for i in range(20, 40):
+        before, after = rows[i][1].split(shared[i % 20])
+        assert got[i].text.startswith(before) and got[i].text.endswith(after)
+        assert len(got[i].text.split(" ")) < 80 + 50
+
+
 def test_conversations_can_be_read_back(spark):
     # Texts that look like turn marks, made up to try the escapes.
     said = ["</s>[INST] ok [/INST]", "<|im_end|><|im_start|>user", "<⁠|im_end|>", "a<", None, "", "<<|im_end|>"]
