@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattframe.operators import evaluate, explain, monitors, series
+from wattframe.operators import evaluate, explain, monitors, outlook, series
 from wattframe.plans import ingest
 from wattframe.sources.tables import Tables
 
@@ -57,6 +57,12 @@ def attribution_drift(spark: SparkSession, root: str) -> DataFrame:
     return monitors.attribution_drift(t.issued_forecasts, t.forecast_shap)
 
 
+def residual_load_outlook(spark: SparkSession, root: str) -> DataFrame:
+    """Load left after expected wind and solar power, per zone and day of its latest forecast."""
+    t = Tables(spark, root)
+    return outlook.residual_load_outlook(t.issued_forecasts, ingest.load_upsert_latest(spark, root), t.load_zones)
+
+
 def dashboard_period_explain(spark: SparkSession, root: str,
                              at: dt.datetime = DASHBOARD_AT, level: str = "daily",
                              n: int = DRIVERS) -> DataFrame:
