@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
-from wattframe.operators.spline import fill_long, interpolate
+from wattframe.operators.decode import CANONICAL
+from wattframe.operators.spline import fill_columns, fill_long, interpolate
+from wattframe.operators.timeseries import weather_quarter_hour
 
 
 def test_cubic_reproduces_a_cubic():
@@ -67,3 +69,31 @@ def test_linear_fill_single_reading_carries_forward(spark):
     got = (fill_long(_series(spark, rows), ["k"], method="linear", carry_last=True,
                      context_points=1).toPandas().sort_values("x"))
     assert np.allclose(got["value"].to_numpy(dtype=float), [np.nan, 4, 4, 4], equal_nan=True)
+
+
+def test_new_slots_cross_outages_and_move_only_given_rows(spark):
+    """Slots between hourly rows, also in weeks without rows, equal the global solve after one exchange."""
+    hours = [h for h in range(24 * 90) if not 24 * 20 < h < 24 * 80]
+    rows = [("a", h * 3600.0, float(np.sin(h / 9.0)), None if h % 50 == 3 else float(h % 24)) for h in hours]
+    df = spark.createDataFrame(rows + [("a", 1000.0, 99.0, 99.0)], "k string, x double, v double, w double")
+    filled = fill_columns(df, ["k"], "x", ["v", "w"], every=900.0)
+    got = filled.toPandas().sort_values("x")
+    at = np.arange(0, hours[-1] * 3600.0 + 1, 900.0)
+    assert np.array_equal(got["x"], at)
+    assert (got["filled"].to_numpy() == ~np.isin(at, [r[1] for r in rows])).all()
+    for i, name in ((2, "v"), (3, "w")):
+        known = [(r[1], r[i]) for r in rows if r[i] is not None]
+        expect = interpolate(*map(np.array, zip(*known)), at)
+        assert np.allclose(got[name], expect, rtol=1e-9, atol=1e-8 * np.abs(expect).max())
+
+
+def test_weather_rows_are_dealt_out_once(spark):
+    """Only hourly rows and the sites' first and last hours move between tasks, not the 15-minute rows."""
+    values = [f"double(id + {i}) AS {c}" for i, c in enumerate(CANONICAL, 1)]
+    merged = spark.range(2000).selectExpr(
+        "id % 2 AS site_id", "timestamp_ntz'2024-01-01' + make_dt_interval(0, int(id / 2)) AS valid_time", *values)
+    got = weather_quarter_hour(merged)
+    assert got.count() == 2 * (999 * 4 + 1)
+    plan = got._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
