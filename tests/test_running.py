@@ -9,6 +9,7 @@ import random
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
+from wattframe.operators.features import time_split
 from wattframe.operators.running import carried_forward, running_totals
 from wattframe.operators.timeseries import weather_slot_lineage
 from wattframe.plans import features
@@ -50,3 +51,19 @@ def test_lineage_covers_every_weather_slot_and_is_stored_in_order(spark):
     spans = sorted((r.f, r.lo, r.hi) for r in lineage.groupBy(F.col("_metadata.file_name").alias("f")).agg(
         F.min(F.struct("site_id", "slot")).alias("lo"), F.max(F.struct("site_id", "slot")).alias("hi")).collect())
     assert all(a[2] < b[1] for a, b in zip(spans, spans[1:]))
+
+
+def test_split_never_gathers_a_zone_in_one_task(spark):
+    """The cutoffs go to the rows, so that no exchange deals rows out by zone alone."""
+    rows = spark.range(40).selectExpr(
+        "'z' AS zone_code", "timestamp_seconds(id * 900) AS ts", "double(id) AS actual_load")
+    cutoff = spark.sql("SELECT 'z' AS zone_code, timestamp_seconds(9000) AS cutoff")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        split = time_split(rows, cutoff)
+        assert "SortMergeJoin" not in split._jdf.queryExecution().executedPlan().toString()
+        assert split.where("split = 'forecast'").count() == 30
+    finally:
+        spark.conf.set(limit, before)
