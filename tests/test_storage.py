@@ -8,9 +8,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from wattframe.operators import features
+from wattframe.operators import features, selection
 from wattframe.operators.decode import CANONICAL
-from wattframe.session import shared_dir
+from wattframe.session import shared_dir, ship_package
 
 DAY = dt.datetime(2024, 1, 1)
 VARIABLES = ", ".join(f"{c} double" for c in CANONICAL)
@@ -49,3 +49,12 @@ def test_feature_table_is_stored_without_what_its_weather_gives(spark):
     assert not {"site_degree_days", "temp_median"} & set(stored.columns)
     first = table.orderBy("ts").first()
     assert first["weather"][1]["wind_speed"] == 6.0 and first["site_degree_days"][0]["hdd"] == 18.0 - (280.0 - 273.15)
+
+
+def test_ranking_stores_no_copy_of_the_candidates(spark):
+    table = feature_rows(spark)
+    ship_package(spark)
+    before = written(spark)
+    ranking = selection.spearman_ranking(table)
+    assert ranking.count() == len(selection.SCALAR_CANDIDATES) + 2 * (len(features.WEATHER_FIELDS) + 2)
+    assert written(spark) == before
