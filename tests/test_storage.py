@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from wattframe.operators import features, selection
+from wattframe.operators import calibration, features, selection
 from wattframe.operators.decode import CANONICAL
 from wattframe.session import shared_dir, ship_package
 
@@ -58,3 +58,15 @@ def test_ranking_stores_no_copy_of_the_candidates(spark):
     ranking = selection.spearman_ranking(table)
     assert ranking.count() == len(selection.SCALAR_CANDIDATES) + 2 * (len(features.WEATHER_FIELDS) + 2)
     assert written(spark) == before
+
+
+def test_only_categories_are_listed_to_find_unseen_values(spark):
+    rows = [("z", "train", 1.0, [("hour", 1.0), ("lag_3", 5.0)]), ("z", "train", 1.0, [("hour", None), ("lag_3", 9.0)]),
+            ("z", "forecast", None, [("hour", 2.0), ("lag_3", 7.0)]), ("z", "forecast", None, [("hour", 1.0), ("lag_3", None)])]
+    found = calibration.unseen_values(spark.createDataFrame(
+        rows, "zone_code string, split string, label double, features array<struct<feature string, value double>>"))
+    assert {r["feature"]: (r["n_forecast"], r["n_missing"], r["n_unseen"]) for r in found.collect()} == {
+        "hour": (2, 0, 1), "lag_3": (2, 1, 0)}
+    # Listing values next to the ranges of all features would sort every value of every row.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "collect_" in line and "min(" in line]
