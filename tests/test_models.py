@@ -64,3 +64,13 @@ def test_forest_node_table_matches_mllib(spark, planted):
     assert np.allclose(base + phi.sum(axis=1), mean[:20], rtol=1e-9)
     q = T.predict_trees(trees, x[:20])
     assert (T.interpolated_quantile(q, 0.1) <= T.interpolated_quantile(q, 0.9)).all()
+
+
+def test_zones_of_several_blocks_get_the_same_boosted_trees(planted, boosted, monkeypatch):
+    monkeypatch.setattr(boosting, "BLOCK", 100)
+    spread = boosting.fit(planted.withColumn("zone_code", F.lit("z")), {"z": [0]},
+                          [boosting.Loss("quantile_boosting", q, 0.3) for q in (0.1, 0.5, 0.9)], rounds=2, depth=3).toPandas()
+    key = ["q", "tree_id", "node_id"]
+    both = spread.merge(boosted, on=key, suffixes=("", "_whole"))
+    assert len(both) == len(spread) and (both.feature == both.feature_whole).all()
+    assert np.allclose(both.value, both.value_whole)
