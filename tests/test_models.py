@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from wattframe.operators import boosting, models
+from wattframe.operators import boosting, forest, models
 from wattframe.operators import trees as T
 
 
@@ -66,6 +66,31 @@ def test_forest_node_table_matches_mllib(spark, planted):
     assert (T.interpolated_quantile(q, 0.1) <= T.interpolated_quantile(q, 0.9)).all()
 
 
+def test_forests_of_all_zones_grow_in_the_same_jobs(spark):
+    """The node tables hold what they promise, and more zones take no more jobs."""
+    rng, jobs = np.random.default_rng(2), []
+    hour, temp = rng.integers(0, 24, 300).astype(float), rng.normal(10, 5, 300)
+    for zones in (2, 8):
+        rows = [(f"z{z}", [h, t], 10 * (h % 3) - t + z) for z in range(zones) for h, t in zip(hour.tolist(), temp.tolist())]
+        frame = spark.createDataFrame(rows, "zone_code string, x array<double>, label double")
+        spark.sparkContext.setJobGroup(f"forests{zones}", "")
+        nodes = forest.fit(frame, {f"z{z}": [0] for z in range(zones)}, trees=12, depth=6).toPandas()
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"forests{zones}")))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert nodes.groupby("zone_code").tree_id.nunique().eq(12).all() and nodes.zone_code.nunique() == zones
+    assert jobs[1] <= jobs[0] + 2
+    own = nodes[nodes.zone_code == "z1"].assign(weight=1 / 12)
+    x = np.column_stack([hour, temp])
+    weight, trees = T.predict_nodes(own, x)
+    label = 10 * (hour % 3) - temp + 1
+    assert np.allclose(trees, T.predict_trees(T.ensemble(own), x))
+    assert np.mean((trees @ weight - label) ** 2) < 0.1 * label.var()
+    inner = own[own.left >= 0].merge(own, left_on=["tree_id", "left"], right_on=["tree_id", "node_id"], suffixes=("", "_l")).merge(
+        own, left_on=["tree_id", "right"], right_on=["tree_id", "node_id"], suffixes=("", "_r"))
+    assert np.allclose(inner.cover, inner.cover_l + inner.cover_r)
+    assert np.allclose(inner.decrease, inner.cover_l * (inner.value_l - inner.value) ** 2 + inner.cover_r * (inner.value_r - inner.value) ** 2)
+
+
 def test_zones_of_several_blocks_get_the_same_boosted_trees(planted, boosted, monkeypatch):
     monkeypatch.setattr(boosting, "BLOCK", 100)
     spread = boosting.fit(planted.withColumn("zone_code", F.lit("z")), {"z": [0]},
