@@ -99,3 +99,15 @@ def test_zones_of_several_blocks_get_the_same_boosted_trees(planted, boosted, mo
     both = spread.merge(boosted, on=key, suffixes=("", "_whole"))
     assert len(both) == len(spread) and (both.feature == both.feature_whole).all()
     assert np.allclose(both.value, both.value_whole)
+
+
+def test_more_rounds_of_boosting_take_no_more_jobs(spark, planted):
+    jobs = []
+    for rounds in (2, 12):
+        spark.sparkContext.setJobGroup(f"rounds{rounds}", "")
+        nodes = boosting.fit(planted.withColumn("zone_code", F.lit("z")), {"z": [0]},
+                             [boosting.Loss("m", 0.5, 0.1), boosting.Loss("s", 0.5, 0.1, True)], rounds=rounds).toPandas()
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"rounds{rounds}")))
+        assert nodes[nodes.tree_id >= 0].groupby("kind").tree_id.nunique().to_dict() == {"m": rounds, "s": rounds}
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] <= jobs[0] + 2
