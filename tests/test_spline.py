@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
+from wattframe.operators import features
 from wattframe.operators.decode import CANONICAL
 from wattframe.operators.spline import fill_columns, fill_long, interpolate
 from wattframe.operators.timeseries import weather_quarter_hour
@@ -97,3 +99,22 @@ def test_weather_rows_are_dealt_out_once(spark):
     plan = got._jdf.queryExecution().sparkPlan().toString()
     assert "Join" not in plan
     assert got._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+
+
+def test_weather_is_filled_in_next_to_the_rows_of_its_zone(spark):
+    """Each slot lists the filled weather of the zone's sites, and nothing moves after it is filled in."""
+    values = [f"if(id % 7 = {i}, null, double(id * {i} % 50)) AS {c}" for i, c in enumerate(CANONICAL, 1)]
+    merged = spark.range(3000).selectExpr(
+        "id % 3 AS site_id", "timestamp_ntz'2024-01-01' + make_dt_interval(0, int(id / 3) + int(id % 3)) AS valid_time", *values)
+    sites = spark.createDataFrame([(0, "a"), (1, "a"), (2, "b"), (3, "b")], "site_id long, zone_code string")
+    zones = spark.createDataFrame([("a",), ("b",), ("c",)], "zone_code string")
+    rows = spark.range(-8, 4100).selectExpr("explode(array('a', 'b', 'c')) AS zone_code", "id AS n",
+                                            "timestamp'2024-01-01' + make_dt_interval(0, 0, int(id) * 15) AS ts")
+    got = features.with_hourly_weather(rows, merged, sites, zones)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("CoGroups")]
+    listed = (weather_quarter_hour(merged).join(sites, "site_id").groupBy("zone_code", F.col("slot").cast("timestamp").alias("ts"))
+              .agg(F.array_sort(F.collect_list(F.struct("site_id", *CANONICAL))).alias("weather")))
+    expected = rows.join(listed, ["zone_code", "ts"]).select(*rows.columns, "weather")
+    assert got.count() == expected.count() > 7900
+    assert got.exceptAll(expected).isEmpty()
